@@ -1,8 +1,8 @@
 """DuckDB SQL that states what a job returns, for checking the Spark jobs.
 
 Each job with a plain-SQL statement of its result has a ``.sql`` file in
-``candela/sql/`` named after it; the SQL reads the stored tables as views of the
-same names.
+``candela/plans/sql/``, beside the jobs, named after the job; the SQL reads the
+stored tables as views of the same names.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from importlib import resources
 
 
 def all_sql() -> dict[str, str]:
-    folder = resources.files("candela") / "sql"
+    folder = resources.files("candela.plans") / "sql"
     out = {}
     if folder.is_dir():
         for item in sorted(folder.iterdir(), key=lambda p: p.name):

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from candela.operators import indicators as ind
 from candela.operators import quality, reports, screener as scr, signals as sig
 from candela.operators.exponential import EMA_COLUMNS, MACD_COLUMNS, add_exponential_averages
-from candela.operators.relative import add_relative_strength, attach_benchmark, attach_sector, sector_index
+from candela.operators.relative import add_relative_strength, attach_benchmark, attach_sector
+from candela.operators.relative import sector_index as build_sector_index
 from candela.operators.snapshot import latest_snapshot as snapshot_of
 from candela.operators.snapshot import watchlist
 from candela.plans.daily import DEFAULT_BENCHMARK, daily_metrics
@@ -202,16 +203,16 @@ def benchmark_relative_strength(spark: SparkSession, root: str, symbol: str = DE
     return out.select(*KEY, "Bench_Close", "RelToBenchmark20D")
 
 
-def sector_index_series(spark: SparkSession, root: str) -> DataFrame:
+def sector_index(spark: SparkSession, root: str) -> DataFrame:
     """Equal-weight average-price series per sector and trading day."""
-    return sector_index(_bars(spark, root), config.sector_lookup(read_table(spark, root, "sector_map")))
+    return build_sector_index(_bars(spark, root), config.sector_lookup(read_table(spark, root, "sector_map")))
 
 
 def sector_relative_strength(spark: SparkSession, root: str) -> DataFrame:
     """Each bar's 20-bar return over its sector's average-price series."""
     bars = _bars(spark, root)
     sectors = config.sector_lookup(read_table(spark, root, "sector_map"))
-    out = add_relative_strength(attach_sector(bars, sectors, sector_index(bars, sectors)))
+    out = add_relative_strength(attach_sector(bars, sectors, build_sector_index(bars, sectors)))
     return out.select(*KEY, "Sector", "Sector_Close", "RelToSector20D")
 
 
@@ -305,7 +306,7 @@ def sector_leaders(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
 
 
 def sector_momentum(spark: SparkSession, root: str) -> DataFrame:
-    return reports.sector_momentum(sector_index_series(spark, root))
+    return reports.sector_momentum(sector_index(spark, root))
 
 
 def return_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
