@@ -18,7 +18,7 @@ from candela.operators.relative import add_relative_strength, attach_benchmark,
 from candela.operators.relative import sector_index as build_sector_index
 from candela.operators.snapshot import latest_snapshot as snapshot_of
 from candela.operators.snapshot import watchlist
-from candela.plans.daily import DEFAULT_BENCHMARK, daily_metrics
+from candela.plans.daily import DEFAULT_BENCHMARK, daily_metrics, daily_template
 from candela.schemas import SIGNAL_COLUMNS
 from candela.sources import config, vendor
 from candela.sources.prices import conform_prices, distinct_bars
@@ -269,6 +269,11 @@ def daily_metrics_run(spark: SparkSession, root: str) -> DataFrame:
     return _daily(spark, root)
 
 
+def daily_template_export(spark: SparkSession, root: str) -> DataFrame:
+    """The daily table narrowed to the 65 export columns, in template order."""
+    return daily_template(_daily(spark, root))
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_of(_daily(spark, root))
 
@@ -353,3 +358,29 @@ def stock_lookup(spark: SparkSession, root: str, symbol: str | None = None) -> D
 
 def screener_report(spark: SparkSession, root: str) -> DataFrame:
     return scr.screener_report(_scan(spark, root))
+
+
+# ---- streaming ----------------------------------------------------------------------------
+
+def streaming_bar_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed vendor files of ``root`` into a fresh bar table; return the final table."""
+    from candela.streaming.bar_ingest import BarIngestStream, landed_stream, streaming_root
+
+    job = BarIngestStream(streaming_root(spark, "bar-ingest"))
+    job.run(landed_stream(spark, root, file_glob="vendor_bars*.parquet")).awaitTermination()
+    return job.bars(spark, read_table(spark, root, "universe"))
+
+
+def streaming_signal_update(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed vendor files of ``root``, keeping a snapshot per ticker; return the final snapshot."""
+    from candela.streaming.bar_ingest import landed_stream, streaming_root
+    from candela.streaming.signal_update import SignalUpdateStream
+
+    job = SignalUpdateStream(
+        streaming_root(spark, "signal-update"),
+        read_table(spark, root, "universe"),
+        read_optional_table(spark, root, "index_levels"),
+        read_optional_table(spark, root, "sector_map"),
+    )
+    job.run(landed_stream(spark, root, file_glob="vendor_bars*.parquet")).awaitTermination()
+    return job.current_snapshot(spark)
