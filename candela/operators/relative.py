@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candela.functions.windows import Layers, carried, prev, ratio_change
-from candela.plans.sizing import join_small
+from candela.plans.sizing import checked_broadcast, join_small
 
 
 def sector_index(bars: DataFrame, sectors: DataFrame) -> DataFrame:
@@ -20,7 +20,8 @@ def sector_index(bars: DataFrame, sectors: DataFrame) -> DataFrame:
     left out. The aggregation combines map-side, so a large sector costs one
     partial row per (sector, day) and partition.
     """
-    mapped = join_small(bars.select("Ticker", "Date", "Close"), sectors.select("Ticker", "Sector"), "Ticker", "inner")
+    side, _ = checked_broadcast(sectors.select("Ticker", "Sector"))
+    mapped = bars.select("Ticker", "Date", "Close").join(side, "Ticker", "inner")
     return (
         mapped.where(F.col("Sector").isNotNull())
         .groupBy("Sector", "Date")
@@ -36,11 +37,15 @@ def attach_benchmark(bars: DataFrame, benchmark: DataFrame | None) -> DataFrame:
 
 
 def attach_sector(bars: DataFrame, sectors: DataFrame | None, series: DataFrame | None) -> DataFrame:
-    """Sector (null when unmapped) and Sector_Close for the bar's (Sector, Date)."""
+    """Sector (null when unmapped) and Sector_Close for the bar's (Sector, Date).
+
+    ``sectors`` and ``series`` are joined as given: pass them through
+    ``checked_broadcast`` or ``broadcast_within_bound`` to broadcast them.
+    """
     if sectors is None:
         return bars.withColumns({"Sector": F.lit(None).cast("string"), "Sector_Close": F.lit(None).cast("double")})
-    out = join_small(bars, sectors.select("Ticker", "Sector"), "Ticker", "left")
-    return join_small(out, series, ["Sector", "Date"], "left")
+    out = bars.join(sectors.select("Ticker", "Sector"), "Ticker", "left")
+    return out.join(series, ["Sector", "Date"], "left")
 
 
 def relative_strength(L: Layers, k: int = 20, refs: dict | None = None) -> None:

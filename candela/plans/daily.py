@@ -17,6 +17,7 @@ from candela.operators.exponential import add_exponential_averages
 from candela.functions.windows import Layers
 from candela.operators.indicators import average_range, window_indicators
 from candela.operators.relative import attach_benchmark, attach_sector, relative_strength, sector_index
+from candela.plans.sizing import broadcast_within_bound, checked_broadcast
 from candela.operators.signals import add_row_signals, atr_mean
 from candela.schemas import DAILY_TEMPLATE_COLUMNS, RELATIVE_COLUMNS
 from candela.sources.config import benchmark_series, sector_lookup
@@ -29,18 +30,23 @@ DAILY_COLUMNS = DAILY_TEMPLATE_COLUMNS + ["Bench_Close", "Sector", "Sector_Close
 
 
 def with_reference_series(bars: DataFrame, index_levels: DataFrame | None, sector_map: DataFrame | None,
-                          symbol: str | None = DEFAULT_BENCHMARK) -> DataFrame:
+                          symbol: str | None = DEFAULT_BENCHMARK, panel: DataFrame | None = None) -> DataFrame:
     """Attach Bench_Close, Sector and Sector_Close to distinct bars.
 
     Without an index table (or symbol) Bench_Close is null; without a sector map
-    Sector and Sector_Close are null.
+    Sector and Sector_Close are null. ``panel`` (the bars before deduplication,
+    by default the bars) is only scanned for its distinct dates.
     """
     bench = benchmark_series(index_levels, symbol) if symbol else None
     out = attach_benchmark(bars, bench)
     if sector_map is None:
         return attach_sector(out, None, None)
-    sectors = sector_lookup(sector_map)
-    return attach_sector(out, sectors, sector_index(bars, sectors))
+    sectors, _ = checked_broadcast(sector_lookup(sector_map))
+    series = sector_index(bars, sectors)
+    # One row per (sector, day) at most: bound it without computing it.
+    n_sectors = sectors.select("Sector").distinct().count()
+    n_days = (panel if panel is not None else bars).select("Date").distinct().count()
+    return attach_sector(out, sectors, broadcast_within_bound(series, n_sectors * n_days))
 
 
 def compute_daily(bars: DataFrame, relative: bool = True) -> DataFrame:
@@ -70,7 +76,7 @@ def daily_metrics(prices: DataFrame, index_levels: DataFrame | None = None, sect
     so every bar is AVOID.
     """
     bars = distinct_bars(prices)
-    with_refs = with_reference_series(bars, index_levels, sector_map if index_levels is not None else None, symbol)
+    with_refs = with_reference_series(bars, index_levels, sector_map if index_levels is not None else None, symbol, prices)
     relative = index_levels is not None and bool(symbol)
     daily = compute_daily(with_refs, relative=relative)
     if relative and sector_map is None:

@@ -47,3 +47,13 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
     """``big.join(small, on, how)``, broadcasting ``small`` when its checked size allows."""
     side, _ = checked_broadcast(small, limit_bytes)
     return big.join(side, on, how)
+
+
+def broadcast_within_bound(small: DataFrame, row_bound: int, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Mark ``small`` for broadcast when a proven bound on its row count keeps it under the limit.
+
+    For sides derived from the large table (such as one row per sector and
+    day), the bound is computed from cheap counts, so the side itself stays
+    lazy and shares the large table's scan with the rest of the plan.
+    """
+    return F.broadcast(small) if estimated_bytes(small, row_bound) <= limit_bytes else small
