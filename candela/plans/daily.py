@@ -87,3 +87,29 @@ def daily_metrics(prices: DataFrame, index_levels: DataFrame | None = None, sect
 def daily_template(daily: DataFrame) -> DataFrame:
     """The 65-column daily export, in template order."""
     return daily.select(*DAILY_TEMPLATE_COLUMNS)
+
+
+def run_daily_job(spark, prices: DataFrame, index_levels: DataFrame | None, sector_map: DataFrame | None,
+                  universe: DataFrame | None, out_root: str, symbol: str | None = DEFAULT_BENCHMARK) -> dict:
+    """The scheduled run: validate, write the daily table, then derive the snapshot and watchlist from it.
+
+    Fails when distinct bars share a (Ticker, Date), since their order (and so
+    every window over them) would be undefined. The snapshot is computed from
+    the written daily table, which also cuts the lineage. Each output is a new
+    committed snapshot under ``out_root`` (``daily``, ``snapshot``,
+    ``watchlist``); returns their numbers.
+    """
+    from candela.operators.quality import require_unique_keys
+    from candela.operators.snapshot import latest_snapshot, watchlist
+    from candela.sources import sinks
+
+    require_unique_keys(distinct_bars(prices))
+    root = out_root.rstrip("/")
+    written = {"daily": sinks.write_versioned(daily_metrics(prices, index_levels, sector_map, symbol), f"{root}/daily")}
+    daily = sinks.read_versioned(spark, f"{root}/daily")
+    snapshot = latest_snapshot(daily)
+    written["snapshot"] = sinks.write_versioned(snapshot, f"{root}/snapshot")
+    if universe is not None:
+        snap = sinks.read_versioned(spark, f"{root}/snapshot")
+        written["watchlist"] = sinks.write_csv_export(watchlist(snap, universe), f"{root}/watchlist", single_file=True)
+    return written
