@@ -46,3 +46,38 @@ def test_a_replayed_batch_changes_nothing(spark, tmp_path):
     job.process_batch(batch.unionByName(batch), 0)  # the same batch id again, as after a failure
     universe = spark.createDataFrame([(2, "600519.SH", "贵州茅台", "食品饮料")], UNIVERSE_SCHEMA)
     assert job.bars(spark, universe).count() == 1
+
+
+def test_streamed_snapshot_equals_the_batch_snapshot(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from candela.operators.snapshot import latest_snapshot
+    from candela.plans.daily import daily_metrics
+    from candela.schemas import INDEX_LEVEL_SCHEMA, SECTOR_MAP_SCHEMA
+    from candela.streaming.signal_update import SignalUpdateStream
+
+    days = [dt.date(2021, 1, 4) + dt.timedelta(days=i) for i in range(45)]
+    quotes = []
+    for code, base in (("600519", 100.0), ("600036", 40.0), ("000001", 20.0)):
+        for i, d in enumerate(days):
+            quotes.append(_quote(code, d.isoformat(), f"{base + (i * 7 % 11):.2f}", i * 24 + 10))
+    universe = spark.createDataFrame(
+        [(2, "600519.SH", "贵州茅台", "食品饮料"), (3, "600036.SH", "招商银行", "银行"), (4, "000001.SZ", "平安银行", "银行")],
+        UNIVERSE_SCHEMA,
+    )
+    sectors = spark.createDataFrame([(2, "600519.SH", "食品饮料"), (3, "600036.SH", "银行"), (4, "000001.SZ", "银行")],
+                                    SECTOR_MAP_SCHEMA)
+    index = spark.createDataFrame([("MKT300", d, 3000.0 + i) for i, d in enumerate(days)], INDEX_LEVEL_SCHEMA)
+    landing = tmp_path / "landing"
+    # Three landings: the bank tickers first, then the rest, then a late revision of one bank bar.
+    spark.createDataFrame([q for q in quotes if q[0] != "600519"], VENDOR_SCHEMA).coalesce(1).write.parquet(str(landing / "a"))
+    spark.createDataFrame([q for q in quotes if q[0] == "600519"], VENDOR_SCHEMA).coalesce(1).write.parquet(str(landing / "b"))
+    late = [_quote("000001", days[-1].isoformat(), "25.55", 24 * 60)]
+    spark.createDataFrame(late, VENDOR_SCHEMA).coalesce(1).write.parquet(str(landing / "c"))
+    job = SignalUpdateStream(str(tmp_path / "tables"), universe, index, sectors)
+    job.run(landed_stream(spark, str(landing) + "/*", file_glob="*.parquet", files_per_batch=1)).awaitTermination()
+    streamed = sorted(tuple(r) for r in job.current_snapshot(spark).collect())
+    bars = vendor.ingest_vendor_bars(spark.createDataFrame(quotes + late, VENDOR_SCHEMA), universe)
+    batch = sorted(tuple(r) for r in latest_snapshot(daily_metrics(bars, index, sectors)).collect())
+    assert streamed == batch
+    assert [r[1] for r in streamed if r[0] == "000001.SZ"] == [25.55]
