@@ -86,34 +86,50 @@ class Layers:
             self.temps.append(name)
         return name
 
+    def sliding(self, name: str, agg, source: str | Column, n: int, layer: int, temp: bool = False) -> int:
+        """Add ``agg`` of ``source`` over an n-bar frame at ``layer``, null unless all n are present."""
+        self.put(layer, name, rolling(agg, source, n, self.window), temp)
+        return layer
+
+    def sliding_mean(self, name: str, source: str | Column, n: int, layer: int, temp: bool = False) -> int:
+        """Add the n-bar mean of ``source`` at ``layer`` from one frame scan (for short windows).
+
+        Null unless all n are present; a window of equal values returns exactly that value.
+        """
+        x = col_(source)
+        frame = trailing(self.window, n)
+        lo = F.min(x).over(frame)
+        value = F.when(lo == F.max(x).over(frame), lo).otherwise(F.avg(x).over(frame))
+        self.put(layer, name, F.when(F.count(x).over(frame) == n, value), temp)
+        return layer
+
     def rolling_mean(self, name: str, source: str | Column, n: int, after: int = -1, temp: bool = False) -> int:
-        """Add ``name``: the n-bar mean of ``source`` (available after layer ``after``).
+        """Add ``name``: the n-bar mean of ``source`` (available after layer ``after``), O(1) per bar.
 
-        O(1) per bar: a difference of running sums, null unless all n inputs
+        For long windows: a difference of running sums, null unless all n inputs
         are present. A window of equal values returns exactly that value; a
         running count of value changes finds such windows without a frame scan.
         Several lengths over one source share its running sums. Returns the
-        layer of the result.
+        layer of the result (after + 3).
         """
         w = self.window
         key = str(source)
+        x = col_(source)
         if key not in self._means:
             tag = f"_rm{len(self._means)}"
             self._means[key] = (tag, after)
-            x = col_(source)
-            self.put(after + 1, f"{tag}_x", x, temp=True)
-            v = F.col(f"{tag}_x")
-            changed = F.when(v != F.lag(v, 1).over(w), F.lit(1)).otherwise(F.lit(0))
             run = since_start(w)
-            self.put(after + 2, f"{tag}_s", F.sum(F.coalesce(v, F.lit(0.0))).over(run), temp=True)
-            self.put(after + 2, f"{tag}_c", F.count(v).over(run), temp=True)
-            self.put(after + 2, f"{tag}_k", F.sum(changed).over(run), temp=True)
+            changed = F.when(x != F.lag(x, 1).over(w), F.lit(1)).otherwise(F.lit(0))
+            self.put(after + 1, f"{tag}_d", changed, temp=True)
+            self.put(after + 1, f"{tag}_s", F.sum(F.coalesce(x, F.lit(0.0))).over(run), temp=True)
+            self.put(after + 1, f"{tag}_c", F.count(x).over(run), temp=True)
+            self.put(after + 2, f"{tag}_k", F.sum(F.col(f"{tag}_d")).over(run), temp=True)
         tag, base = self._means[key]
         s, cnt, k = F.col(f"{tag}_s"), F.col(f"{tag}_c"), F.col(f"{tag}_k")
         full = (cnt - F.coalesce(F.lag(cnt, n).over(w), F.lit(0))) == n
         flat = (k - F.coalesce(F.lag(k, n - 1).over(w), F.lit(0))) == 0
         total = s - F.coalesce(F.lag(s, n).over(w), F.lit(0.0))
-        self.put(base + 3, name, F.when(full, F.when(flat, F.col(f"{tag}_x")).otherwise(total / F.lit(float(n)))), temp)
+        self.put(base + 3, name, F.when(full, F.when(flat, x).otherwise(total / F.lit(float(n)))), temp)
         return base + 3
 
     def apply(self, df: DataFrame) -> DataFrame:

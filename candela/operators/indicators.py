@@ -23,15 +23,25 @@ from candela.schemas import PLACEHOLDER_COLUMNS
 ANNUALISATION_DAYS = 252
 
 
+# Windows up to this length are computed from one frame scan; longer ones from running sums.
+SHORT_WINDOW = 20
+
+
+def _mean(L: Layers, name: str, source, n: int, after: int = -1, temp: bool = False) -> int:
+    if n <= SHORT_WINDOW:
+        return L.sliding_mean(name, source, n, after + 1, temp)
+    return L.rolling_mean(name, source, n, after, temp)
+
+
 def moving_averages(L: Layers, spans=(20, 50, 200)) -> None:
     """MA<n>: mean Close over n bars (exact for a flat window)."""
     for n in spans:
-        L.rolling_mean(f"MA{n}", "Close", n)
+        _mean(L, f"MA{n}", "Close", n)
 
 
 def bollinger_bands(L: Layers, n: int = 20, width: float = 2.0) -> None:
     """Bands at ``width`` sample standard deviations around the n-bar mean, with width and %B."""
-    at = L.rolling_mean("BB_Middle", "Close", n)
+    at = _mean(L, "BB_Middle", "Close", n)
     L.put(0, "_bb_sd", rolling(F.stddev_samp, "Close", n, L.window), temp=True)
     middle = F.col("BB_Middle")
     upper = middle + F.lit(width) * F.col("_bb_sd")
@@ -61,10 +71,10 @@ def rsi(L: Layers, n: int = 14) -> None:
     """RSI from simple n-bar means of gains and losses; null when the mean loss is 0."""
     L.put(0, "_rsi_d", F.col("Close") - prev("Close", 1, L.window), temp=True)
     d = F.col("_rsi_d")
-    L.put(1, "_rsi_g", rolling(F.avg, F.when(d.isNotNull(), F.greatest(d, F.lit(0.0))), n, L.window), temp=True)
-    L.put(1, "_rsi_l", rolling(F.avg, F.when(d.isNotNull(), F.greatest(-d, F.lit(0.0))), n, L.window), temp=True)
+    a = _mean(L, "_rsi_g", F.when(d.isNotNull(), F.greatest(d, F.lit(0.0))), n, after=0, temp=True)
+    b = _mean(L, "_rsi_l", F.when(d.isNotNull(), F.greatest(-d, F.lit(0.0))), n, after=0, temp=True)
     rs = safe_ratio(F.col("_rsi_g"), F.col("_rsi_l"))
-    L.put(2, f"RSI{n}", F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + rs))
+    L.put(max(a, b) + 1, f"RSI{n}", F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + rs))
 
 
 def stochastic(L: Layers, n: int = 14, smooth: int = 3) -> None:
@@ -72,7 +82,7 @@ def stochastic(L: Layers, n: int = 14, smooth: int = 3) -> None:
     low = rolling(F.min, "Low", n, L.window)
     high = rolling(F.max, "High", n, L.window)
     L.put(0, "Stoch_K", safe_ratio(F.col("Close") - low, high - low))
-    L.rolling_mean("Stoch_D", "Stoch_K", smooth, after=0)
+    _mean(L, "Stoch_D", "Stoch_K", smooth, after=0)
 
 
 def _carried_close(L: Layers) -> str:
@@ -114,13 +124,13 @@ def opening_gap(L: Layers) -> None:
 
 def volume_ratio(L: Layers, n: int = 20) -> None:
     """AvgVol<n>: n-bar mean volume including the bar; VolumeRatio<n>: volume over that mean."""
-    at = L.rolling_mean(f"AvgVol{n}", "Volume", n)
+    at = _mean(L, f"AvgVol{n}", "Volume", n)
     L.put(at + 1, f"VolumeRatio{n}", safe_ratio(F.col("Volume"), F.col(f"AvgVol{n}")))
 
 
 def average_range(L: Layers, n: int = 14) -> int:
     """ATR<n>: mean of High - Low over n bars (not the true range). Returns its layer."""
-    return L.rolling_mean(f"ATR{n}", F.col("High") - F.col("Low"), n)
+    return _mean(L, f"ATR{n}", F.col("High") - F.col("Low"), n)
 
 
 def placeholders(L: Layers) -> None:

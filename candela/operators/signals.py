@@ -70,7 +70,10 @@ def add_rsi_ranges(df: DataFrame) -> DataFrame:
 
 def atr_mean(L: Layers, after: int, n: int = 20) -> None:
     """_atr_m: the n-bar mean of ATR14 (produced in layer ``after``), null unless all n are present."""
-    L.rolling_mean("_atr_m", "ATR14", n, after=after)
+    if n <= 20:
+        L.sliding_mean("_atr_m", "ATR14", n, after + 1)
+    else:
+        L.rolling_mean("_atr_m", "ATR14", n, after=after)
 
 
 def add_atr_mean(df: DataFrame, n: int = 20) -> DataFrame:
