@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from candela.operators import indicators as ind
 from candela.operators import quality, reports, screener as scr, signals as sig
 from candela.operators.exponential import EMA_COLUMNS, MACD_COLUMNS, add_exponential_averages
-from candela.operators.relative import add_relative_strength, attach_benchmark, attach_sector
+from candela.operators.relative import add_relative_strength, attach_benchmark
 from candela.operators.relative import sector_index as build_sector_index
 from candela.operators.snapshot import latest_snapshot as snapshot_of
 from candela.operators.snapshot import watchlist

@@ -3,7 +3,6 @@
 import os
 import random
 
-from pyspark.sql import functions as F
 
 from candela.plans import queries
 from candela.plans.daily import daily_metrics

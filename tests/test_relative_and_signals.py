@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from candela.operators import signals as sig
 from candela.plans.daily import daily_metrics

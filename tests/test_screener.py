@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from candela.operators import screener as scr
 from candela.schemas import SCREENER_SCHEMA

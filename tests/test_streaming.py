@@ -49,7 +49,6 @@ def test_a_replayed_batch_changes_nothing(spark, tmp_path):
 
 
 def test_streamed_snapshot_equals_the_batch_snapshot(spark, tmp_path):
-    from pyspark.sql import functions as F
 
     from candela.operators.snapshot import latest_snapshot
     from candela.plans.daily import daily_metrics
