@@ -2,8 +2,9 @@
 
 Plan shape: the panel is deduplicated (map-side first), the small sides (one
 index series, the sector lookup, the per-(sector, day) series) are joined by
-size-checked broadcast, then one hash exchange on Ticker feeds the grouped
-exponential stage and every window after it. Results are taken whole; any date
+size-checked broadcast, then one hash exchange on Ticker feeds every window
+(three window steps) and, without another shuffle, the grouped exponential
+stage; the signals after it are row-wise. Results are taken whole; any date
 filter belongs after the computation, since cutting history changes the
 exponential and cumulative columns.
 """
@@ -13,12 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candela.operators.exponential import add_exponential_averages
 from candela.functions.windows import Layers
+from candela.operators.exponential import add_exponential_averages
 from candela.operators.indicators import average_range, window_indicators
 from candela.operators.relative import attach_benchmark, attach_sector, relative_strength, sector_index
-from candela.plans.sizing import broadcast_within_bound, checked_broadcast
 from candela.operators.signals import add_row_signals, atr_mean
+from candela.plans.sizing import broadcast_within_bound, checked_broadcast
 from candela.schemas import DAILY_TEMPLATE_COLUMNS, RELATIVE_COLUMNS
 from candela.sources.config import benchmark_series, sector_lookup
 from candela.sources.prices import distinct_bars

@@ -39,3 +39,22 @@ def test_price_scan_names_a_missing_column(spark):
     df = spark.createDataFrame([("600519.SH", START, 1.0)], "Ticker string, Date date, Close double")
     with pytest.raises(ValueError, match="Open"):
         conform_prices(df)
+
+
+def test_price_csv_round_trip_reads_nan_as_null(spark, tmp_path):
+    from candela.sources.prices import read_prices
+    from candela.sources.sinks import write_csv_export
+
+    rows = bar_rows("600519.SH", [10.0, float("nan"), 12.0])
+    root = str(tmp_path / "prices")
+    write_csv_export(panel(spark, rows), root)
+    current = sinks.current_version(spark, root)[1]
+    back = read_prices(spark, current, fmt="csv").orderBy("Date").collect()
+    assert [r.Close for r in back] == [10.0, None, 12.0]
+    assert back[0].Date == START
+
+
+def test_a_missing_index_table_is_not_an_error(spark, tmp_path):
+    from candela.plans import queries
+
+    assert queries.benchmark_series(spark, str(tmp_path)).count() == 0
