@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from candela.functions.windows import Layers
 from candela.operators.exponential import add_exponential_averages
 from candela.operators.indicators import average_range, window_indicators
-from candela.operators.relative import attach_benchmark, attach_sector, relative_strength, sector_index
+from candela.operators.relative import attach_benchmark, attach_sector, relative_strength
 from candela.operators.signals import add_row_signals, atr_mean
 from candela.plans.sizing import broadcast_within_bound, checked_broadcast
 from candela.schemas import DAILY_TEMPLATE_COLUMNS, RELATIVE_COLUMNS
@@ -39,15 +39,21 @@ def with_reference_series(bars: DataFrame, index_levels: DataFrame | None, secto
     by default the bars) is only scanned for its distinct dates.
     """
     bench = benchmark_series(index_levels, symbol) if symbol else None
-    out = attach_benchmark(bars, bench)
     if sector_map is None:
-        return attach_sector(out, None, None)
+        return attach_sector(attach_benchmark(bars, bench), None, None)
     sectors, _ = checked_broadcast(sector_lookup(sector_map))
-    series = sector_index(bars, sectors)
+    with_sector = bars.join(sectors.select("Ticker", "Sector"), "Ticker", "left")
+    # The series is read off the same joined bars as the main branch.
+    series = (
+        with_sector.where(F.col("Sector").isNotNull())
+        .groupBy("Sector", "Date")
+        .agg(F.avg("Close").alias("Sector_Close"))
+    )
     # One row per (sector, day) at most: bound it without computing it.
     n_sectors = sectors.select("Sector").distinct().count()
     n_days = (panel if panel is not None else bars).select("Date").distinct().count()
-    return attach_sector(out, sectors, broadcast_within_bound(series, n_sectors * n_days))
+    out = attach_benchmark(with_sector, bench)
+    return out.join(broadcast_within_bound(series, n_sectors * n_days), ["Sector", "Date"], "left")
 
 
 def compute_daily(bars: DataFrame, relative: bool = True) -> DataFrame:
