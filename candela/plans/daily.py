@@ -26,11 +26,11 @@ from candela.sources.prices import distinct_bars
 
 DEFAULT_BENCHMARK = "MKT300"
 
-# Daily output: the template columns plus the joined reference series.
+# Daily output: the template columns plus the joined comparison series.
 DAILY_COLUMNS = DAILY_TEMPLATE_COLUMNS + ["Bench_Close", "Sector", "Sector_Close"]
 
 
-def with_reference_series(bars: DataFrame, index_levels: DataFrame | None, sector_map: DataFrame | None,
+def with_comparison_series(bars: DataFrame, index_levels: DataFrame | None, sector_map: DataFrame | None,
                           symbol: str | None = DEFAULT_BENCHMARK, panel: DataFrame | None = None) -> DataFrame:
     """Attach Bench_Close, Sector and Sector_Close to distinct bars.
 
@@ -57,7 +57,7 @@ def with_reference_series(bars: DataFrame, index_levels: DataFrame | None, secto
 
 
 def compute_daily(bars: DataFrame, relative: bool = True) -> DataFrame:
-    """Indicators, relative strength and signals over distinct bars with reference series attached.
+    """Indicators, relative strength and signals over distinct bars with comparison series attached.
 
     Order matters for the plan: every window runs first on one Ticker
     partitioning, the grouped exponential stage reuses it, and what follows is
@@ -83,7 +83,7 @@ def daily_metrics(prices: DataFrame, index_levels: DataFrame | None = None, sect
     so every bar is AVOID.
     """
     bars = distinct_bars(prices)
-    with_refs = with_reference_series(bars, index_levels, sector_map if index_levels is not None else None, symbol, prices)
+    with_refs = with_comparison_series(bars, index_levels, sector_map if index_levels is not None else None, symbol, prices)
     relative = index_levels is not None and bool(symbol)
     daily = compute_daily(with_refs, relative=relative)
     if relative and sector_map is None:

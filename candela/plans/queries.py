@@ -18,7 +18,7 @@ from candela.operators.relative import add_relative_strength, attach_benchmark
 from candela.operators.relative import sector_index as build_sector_index
 from candela.operators.snapshot import latest_snapshot as snapshot_of
 from candela.operators.snapshot import watchlist
-from candela.plans.daily import DEFAULT_BENCHMARK, daily_metrics, daily_template, with_reference_series
+from candela.plans.daily import DEFAULT_BENCHMARK, daily_metrics, daily_template, with_comparison_series
 from candela.schemas import SIGNAL_COLUMNS
 from candela.sources import config, vendor
 from candela.sources.prices import conform_prices, distinct_bars
@@ -211,7 +211,7 @@ def sector_index(spark: SparkSession, root: str) -> DataFrame:
 def sector_relative_strength(spark: SparkSession, root: str) -> DataFrame:
     """Each bar's 20-bar return over its sector's average-price series."""
     bars = _bars(spark, root)
-    out = add_relative_strength(with_reference_series(bars, None, read_table(spark, root, "sector_map"), None))
+    out = add_relative_strength(with_comparison_series(bars, None, read_table(spark, root, "sector_map"), None))
     return out.select(*KEY, "Sector", "Sector_Close", "RelToSector20D")
 
 

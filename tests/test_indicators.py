@@ -78,7 +78,7 @@ def test_exponential_averages_hand_cases(spark):
     assert by_date(df, "600002.SH", "EMA20")[0] == 10.0
 
 
-def _reference_ema(values, span, adjusted):
+def _recurrence_ema(values, span, adjusted):
     """Brute-force recurrence, written from the definitions."""
     a = 2 / (span + 1)
     out, y, num, den, gap = [], None, 0.0, 0.0, 0
@@ -116,10 +116,10 @@ def test_exponential_stage_matches_brute_force_with_gaps(spark):
     df = add_exponential_averages(panel(spark, rows), ema=True, macd=True)
     for t, closes in series.items():
         got = by_date(df, t, "EMA20", "EMA200", "MACD_Line", "MACD_Signal")
-        ema20 = _reference_ema(closes, 20, False)
-        ema200 = _reference_ema(closes, 200, False)
-        line = [None if a is None else a - b for a, b in zip(_reference_ema(closes, 12, True), _reference_ema(closes, 26, True))]
-        signal = _reference_ema(line, 9, True)
+        ema20 = _recurrence_ema(closes, 20, False)
+        ema200 = _recurrence_ema(closes, 200, False)
+        line = [None if a is None else a - b for a, b in zip(_recurrence_ema(closes, 12, True), _recurrence_ema(closes, 26, True))]
+        signal = _recurrence_ema(line, 9, True)
         for i, (e20, e200, ln, sg) in enumerate(got):
             for mine, want in ((e20, ema20[i]), (e200, ema200[i]), (ln, line[i]), (sg, signal[i])):
                 if want is None:
