@@ -10,7 +10,6 @@ than assumed.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,13 +31,13 @@ def estimated_bytes(df: DataFrame, rows: int) -> int:
 def checked_broadcast(small: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> tuple[DataFrame, bool]:
     """Measure ``small``; return it marked for broadcast when it fits, unchanged otherwise.
 
-    The measured side is persisted so the count and the join read it once.
+    The side is not cached: a cache would outlive the run and go stale in a
+    long-lived session when the table changes, and the sides measured here are
+    cheap to read twice.
     """
-    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = kept.count()
-    if estimated_bytes(kept, rows) <= limit_bytes:
-        return F.broadcast(kept), True
-    kept.unpersist()
+    rows = small.count()
+    if estimated_bytes(small, rows) <= limit_bytes:
+        return F.broadcast(small), True
     return small, False
 
 
