@@ -115,8 +115,13 @@ def reason_items(scan: DataFrame) -> DataFrame:
 
 
 def short_name(name) -> F.Column:
-    """The name cut to its first four characters when longer."""
-    return F.when(name.isNull(), F.lit(None).cast("string")).otherwise(F.substring(name, 1, SHORT_NAME_LENGTH))
+    """The name cut to its first four UTF-16 code units when longer (four characters for CJK names).
+
+    Cut on the UTF-16 encoding, as the screener's strings count, so a name with
+    characters outside the Basic Multilingual Plane is cut at the same place.
+    """
+    utf16 = F.encode(name, "UTF-16BE")
+    return F.decode(F.substring(utf16, 1, 2 * SHORT_NAME_LENGTH), "UTF-16BE")
 
 
 def score_comparison(scan: DataFrame) -> DataFrame:
