@@ -19,7 +19,7 @@ from candela.operators.exponential import add_exponential_averages
 from candela.operators.indicators import average_range, window_indicators
 from candela.operators.relative import attach_benchmark, attach_sector, relative_strength
 from candela.operators.signals import add_row_signals, atr_mean
-from candela.plans.sizing import broadcast_within_bound, checked_broadcast
+from candela.plans.sizing import broadcast_within_bound, measure
 from candela.schemas import DAILY_TEMPLATE_COLUMNS, RELATIVE_COLUMNS
 from candela.sources.config import benchmark_series, sector_lookup
 from candela.sources.prices import distinct_bars
@@ -41,19 +41,31 @@ def with_comparison_series(bars: DataFrame, index_levels: DataFrame | None, sect
     bench = benchmark_series(index_levels, symbol) if symbol else None
     if sector_map is None:
         return attach_sector(attach_benchmark(bars, bench), None, None)
-    sectors, _ = checked_broadcast(sector_lookup(sector_map))
+    sectors = sector_lookup(sector_map)
+    # Size checks in one job: the lookup, its distinct sectors, the trading days and the index series.
+    sides = {
+        "sectors": sectors,
+        "labels": sectors.select("Sector").distinct(),
+        "days": (panel if panel is not None else bars).select("Date").distinct(),
+    }
+    if bench is not None:
+        sides["bench"] = bench
+    rows = measure(**sides)
+    sectors = broadcast_within_bound(sectors, rows["sectors"])
     with_sector = bars.join(sectors.select("Ticker", "Sector"), "Ticker", "left")
-    # The series is read off the same joined bars as the main branch.
+    # The series is read off the same joined bars as the main branch; one row per (sector, day) at most.
     series = (
         with_sector.where(F.col("Sector").isNotNull())
         .groupBy("Sector", "Date")
         .agg(F.avg("Close").alias("Sector_Close"))
     )
-    # One row per (sector, day) at most: bound it without computing it.
-    n_sectors = sectors.select("Sector").distinct().count()
-    n_days = (panel if panel is not None else bars).select("Date").distinct().count()
-    out = attach_benchmark(with_sector, bench)
-    return out.join(broadcast_within_bound(series, n_sectors * n_days), ["Sector", "Date"], "left")
+    series = broadcast_within_bound(series, rows["labels"] * rows["days"])
+    if bench is not None:
+        bench = broadcast_within_bound(bench, rows["bench"])
+        out = with_sector.join(bench.select("Date", "Bench_Close"), "Date", "left")
+    else:
+        out = attach_benchmark(with_sector, None)
+    return out.join(series, ["Sector", "Date"], "left")
 
 
 def compute_daily(bars: DataFrame, relative: bool = True) -> DataFrame:

@@ -56,3 +56,11 @@ def broadcast_within_bound(small: DataFrame, row_bound: int, limit_bytes: int =
     lazy and shares the large table's scan with the rest of the plan.
     """
     return F.broadcast(small) if estimated_bytes(small, row_bound) <= limit_bytes else small
+
+
+def measure(**sides: DataFrame) -> dict[str, int]:
+    """Row counts of several DataFrames in one Spark job (their stages run side by side)."""
+    from functools import reduce
+
+    parts = [df.select(F.lit(name).alias("side"), F.count(F.lit(1)).alias("rows")) for name, df in sides.items()]
+    return {r["side"]: r["rows"] for r in reduce(lambda a, b: a.unionByName(b), parts).collect()}
