@@ -32,17 +32,19 @@ SCORE_WEIGHTS = {
 SIGNAL_LIGHTS = {"BUY": "\U0001F7E2", "WATCH": "\U0001F7E1", "AVOID": "\U0001F534"}
 
 
-def add_trend_states(df: DataFrame) -> DataFrame:
+def trend_states() -> dict:
     """States, not crossing events: MA50 vs MA200, Close vs the bands, MACD line sign."""
-    return df.withColumns(
-        {
-            "GoldenCross_ShortOverLong": flag(F.col("MA50") > F.col("MA200")),
-            "DeathCross_ShortUnderLong": flag(F.col("MA50") < F.col("MA200")),
-            "BB_Breakout_Upper": flag(F.col("Close") > F.col("BB_Upper")),
-            "BB_Breakdown_Lower": flag(F.col("Close") < F.col("BB_Lower")),
-            "MACD_AboveZero": flag(F.col("MACD_Line") > 0),
-        }
-    )
+    return {
+        "GoldenCross_ShortOverLong": flag(F.col("MA50") > F.col("MA200")),
+        "DeathCross_ShortUnderLong": flag(F.col("MA50") < F.col("MA200")),
+        "BB_Breakout_Upper": flag(F.col("Close") > F.col("BB_Upper")),
+        "BB_Breakdown_Lower": flag(F.col("Close") < F.col("BB_Lower")),
+        "MACD_AboveZero": flag(F.col("MACD_Line") > 0),
+    }
+
+
+def add_trend_states(df: DataFrame) -> DataFrame:
+    return df.withColumns(trend_states())
 
 
 def add_macd_crossovers(df: DataFrame) -> DataFrame:
@@ -57,15 +59,17 @@ def add_macd_crossovers(df: DataFrame) -> DataFrame:
     ).drop("_macd_s")
 
 
-def add_rsi_ranges(df: DataFrame) -> DataFrame:
+def rsi_ranges() -> dict:
     """RSI at or above 48 is bullish, at or below 45 bearish; the divergence flag is always 0."""
-    return df.withColumns(
-        {
-            "RSI_BullRange": flag(F.col("RSI14") >= RSI_BULL_MIN),
-            "RSI_BearRange": flag(F.col("RSI14") <= RSI_BEAR_MAX),
-            "RSI_Divergence_Flag": F.lit(0),
-        }
-    )
+    return {
+        "RSI_BullRange": flag(F.col("RSI14") >= RSI_BULL_MIN),
+        "RSI_BearRange": flag(F.col("RSI14") <= RSI_BEAR_MAX),
+        "RSI_Divergence_Flag": F.lit(0),
+    }
+
+
+def add_rsi_ranges(df: DataFrame) -> DataFrame:
+    return df.withColumns(rsi_ranges())
 
 
 def atr_mean(L: Layers, after: int, n: int = 20) -> None:
@@ -90,21 +94,28 @@ def add_atr_breakout(df: DataFrame, n: int = 20) -> DataFrame:
     ).drop("_atr_m")
 
 
+def volume_expansion() -> dict:
+    return {"Vol_Expansion_Flag": flag(F.col("VolumeRatio20") >= VOLUME_EXPANSION_MIN)}
+
+
 def add_volume_expansion(df: DataFrame) -> DataFrame:
-    return df.withColumn("Vol_Expansion_Flag", flag(F.col("VolumeRatio20") >= VOLUME_EXPANSION_MIN))
+    return df.withColumns(volume_expansion())
 
 
-def add_tech_confirm(df: DataFrame) -> DataFrame:
+def tech_confirm() -> dict:
     """Price above both averages, RSI bullish and volume expanding."""
-    return df.withColumn(
-        "Tech_Confirm",
-        flag(
+    return {
+        "Tech_Confirm": flag(
             (F.col("Close") > F.col("MA200"))
             & (F.col("Close") > F.col("MA50"))
             & (F.col("RSI14") >= RSI_BULL_MIN)
             & (F.col("VolumeRatio20") >= VOLUME_EXPANSION_MIN)
-        ),
-    )
+        )
+    }
+
+
+def add_tech_confirm(df: DataFrame) -> DataFrame:
+    return df.withColumns(tech_confirm())
 
 
 def add_radar(df: DataFrame) -> DataFrame:
@@ -133,14 +144,12 @@ def add_row_signals(df: DataFrame) -> DataFrame:
     """The signal columns that need no window: everything but the MACD crosses.
 
     Expects the ATR mean (``add_atr_mean``) and the cross flags to be present.
+    The independent flags are one projection.
     """
-    out = add_trend_states(df)
-    out = add_rsi_ranges(out)
-    out = add_atr_breakout(out)
-    out = add_volume_expansion(out)
-    out = add_tech_confirm(out)
-    out = add_radar(out)
-    return add_decision(out)
+    atr = {"ATR_Breakout_Flag": flag(F.col("ATR14") >= F.lit(ATR_BREAKOUT_MULTIPLE) * F.col("_atr_m"))}
+    flags = {**trend_states(), **rsi_ranges(), **atr, **volume_expansion(), **tech_confirm()}
+    out = df.withColumns(flags).drop("_atr_m")
+    return add_decision(add_radar(out))
 
 
 def add_signals(df: DataFrame) -> DataFrame:
