@@ -210,8 +210,9 @@ def sector_index(spark: SparkSession, root: str) -> DataFrame:
 
 def sector_relative_strength(spark: SparkSession, root: str) -> DataFrame:
     """Each bar's 20-bar return over its sector's average-price series."""
-    bars = _bars(spark, root)
-    out = add_relative_strength(with_comparison_series(bars, None, read_table(spark, root, "sector_map"), None))
+    prices = _prices(spark, root)
+    bars = distinct_bars(prices)
+    out = add_relative_strength(with_comparison_series(bars, None, read_table(spark, root, "sector_map"), None, prices))
     return out.select(*KEY, "Sector", "Sector_Close", "RelToSector20D")
 
 
