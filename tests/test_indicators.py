@@ -152,3 +152,16 @@ def test_a_ticker_is_unaffected_by_others(spark):
 def test_score_is_a_multiple_of_five_within_bounds(ramp):
     scores = set(by_date(ramp, RAMP, "Radar_Score"))
     assert all(0 <= s <= 100 and s % 5 == 0 for s in scores)
+
+
+def test_exponential_columns_are_null_not_nan_before_the_first_close(spark):
+    from pyspark.sql import functions as F
+
+    df = add_exponential_averages(panel(spark, bar_rows("600007.SH", [None, None, 10.0, 12.0])), crosses=True)
+    rows = df.orderBy("Date").select(
+        F.col("EMA20").isNull().alias("ema_null"), F.col("MACD_Signal").isNull().alias("signal_null"),
+        F.isnan("EMA20").alias("ema_nan"), "MACD_BullCross",
+    ).collect()
+    assert [(r.ema_null, r.signal_null) for r in rows] == [(True, True), (True, True), (False, False), (False, False)]
+    assert not any(r.ema_nan for r in rows)
+    assert [r.MACD_BullCross for r in rows] == [0, 0, 0, 1]
