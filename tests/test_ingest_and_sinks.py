@@ -106,3 +106,14 @@ def test_an_unfinished_snapshot_is_never_read(spark, tmp_path):
     (root / "_v00000002-0123abcd").mkdir()  # a write that never committed
     assert sinks.current_version(spark, str(root))[0] == 1
     assert sinks.read_versioned(spark, str(root)).count() == 1
+
+
+def test_landed_csv_files_keep_all_text(spark, tmp_path):
+    header = "code,trade_day,open_px,close_px,high_px,low_px,volume_lots,amount,amplitude_pct,change_pct,change_amt,turnover_rate_pct,fetched_at"
+    (tmp_path / "q.csv").write_text(
+        header + "\n000001,2021-03-01,010.50,--,11,9,100,1000,1,0.5,0.05,0.3,2021-03-02T08:30:00Z\n", encoding="utf-8"
+    )
+    rows = vendor.read_landed_quotes(spark, str(tmp_path / "q.csv"), fmt="csv").collect()
+    assert rows[0].code == "000001" and rows[0].open_px == "010.50" and rows[0].close_px == "--"
+    typed = vendor.normalize_vendor_rows(vendor.read_landed_quotes(spark, str(tmp_path / "q.csv"), fmt="csv")).collect()[0]
+    assert typed.Open == 10.5 and typed.Close is None and typed.Date == dt.date(2021, 3, 1)
