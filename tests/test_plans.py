@@ -6,6 +6,8 @@ import random
 
 from candela.plans import queries
 from candela.plans.daily import daily_metrics
+from pyspark.sql import functions as F
+
 from tests.bars import bar_rows, panel
 from tests.conftest import data_root
 
@@ -55,3 +57,15 @@ def test_results_ignore_input_order_and_partitioning(spark):
     ra = sorted(a.select(*cols).collect(), key=key)
     rb = sorted(b.select(*cols).collect(), key=key)
     assert ra == rb
+
+
+def test_appending_bars_changes_only_the_lagging_close_of_older_rows(spark):
+    rng = random.Random(5)
+    closes = [round(rng.uniform(10, 20), 2) for _ in range(240)]
+    rows = bar_rows("600519.SH", closes, volume=lambda i, c: 100.0 + i % 5)
+    short = daily_metrics(panel(spark, rows[:230])).drop("Ichimoku_Chikou")
+    full = daily_metrics(panel(spark, rows)).drop("Ichimoku_Chikou")
+    key = lambda r: r.Date
+    older = sorted(short.collect(), key=key)
+    newer = sorted(full.where(F.col("Date") <= rows[229][1]).collect(), key=key)
+    assert older == newer
