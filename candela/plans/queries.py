@@ -91,6 +91,11 @@ def index_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     return quality.index_coverage_gaps(read_table(spark, root, "prices"), read_table(spark, root, "index_levels"))
 
 
+def stale_tickers(spark: SparkSession, root: str) -> DataFrame:
+    """Listed tickers whose latest ingested bar lags the newest trading day of the vendor feed."""
+    return quality.stale_tickers(vendor_bar_ingest(spark, root))
+
+
 # ---- ingest -------------------------------------------------------------------------------
 
 def vendor_code(spark: SparkSession, root: str) -> DataFrame:
