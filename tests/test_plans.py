@@ -68,3 +68,13 @@ def test_appending_bars_changes_only_the_lagging_close_of_older_rows(spark):
     older = sorted(short.collect(), key=key)
     newer = sorted(full.where(F.col("Date") <= rows[229][1]).collect(), key=key)
     assert older == newer
+
+
+def test_ingest_pre_aggregates_landings_and_prunes_the_scan(spark):
+    root = os.path.join(data_root(), "sf0.01")
+    plan = _plan(queries.vendor_bar_ingest(spark, root))
+    # Repeated landings of a hot code collapse before the shuffle.
+    assert "partial_max(" in plan
+    # The vendor extras are never read.
+    assert "amplitude_pct" not in plan and "turnover_rate_pct" not in plan
+    assert "SortMergeJoin" not in plan
