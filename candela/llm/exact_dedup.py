@@ -12,10 +12,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candela.llm.repeat_filter import SLOT_BITS, hit_twice, repeated_slots
 from candela.llm.shared import whole_text
 
-#: Slots of the filter: 2^26 bits are 8 MB on the driver and on each executor, whatever the input's size.
-SLOT_BITS = 26
 HASHES = 3
 
 
@@ -23,17 +22,6 @@ def slots(key: str) -> list[Column]:
     return [F.shiftrightunsigned(F.xxhash64(F.lit(i), F.col(key)), 64 - SLOT_BITS) for i in range(HASHES)]
 
 
-def repeated_slots(keys: DataFrame, key: str) -> np.ndarray:
-    """The filter's bits, one byte for 8 slots: 1 where rows hit the slot twice or more."""
-    # The bitmap functions count from 1.
-    hit = keys.select(F.explode(F.array(*(s + 1 for s in slots(key)))).alias("slot")).groupBy("slot").count().where("count > 1")
-    maps = hit.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
-    bits = np.zeros((1 << SLOT_BITS) // 8 + 4096, np.uint8)
-    for bucket, part in maps.toLocalIterator():
-        bits[(bucket - 1) * 4096 : bucket * 4096] = np.frombuffer(part, np.uint8)
-    return bits
-
-
 def compared(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with a column ``__copies`` that holds the results."""
     text = whole_text()
@@ -43,11 +31,11 @@ def compared(docs: DataFrame) -> DataFrame:
     rank = F.struct(-F.char_length(text), F.col("doc_id").isNull(), F.col("doc_id").alias("doc_id"), F.monotonically_increasing_id())
     rows = docs.withColumns({"__sha256": F.sha2(squeezed, 256), "__rank": rank})
 
-    bits = docs.sparkSession.sparkContext.broadcast(repeated_slots(rows, "__sha256"))
+    bits = docs.sparkSession.sparkContext.broadcast(repeated_slots(rows.select(F.explode(F.array(*slots("__sha256"))).alias("slot"))))
 
     @F.pandas_udf("boolean")
     def hit_again(*places: pd.Series) -> pd.Series:
-        return pd.Series(np.logical_and.reduce([(bits.value[p.to_numpy() >> 3] >> (p.to_numpy() & 7)) & 1 for p in places]).astype(bool))
+        return pd.Series(np.logical_and.reduce([hit_twice(bits.value, p.to_numpy()) for p in places]))
 
     def results(keep_id: Column, size: Column, kept: Column) -> Column:
         return F.struct(F.col("__sha256").alias("text_sha256"), keep_id.alias("keep_id"), size.alias("group_size"), kept.alias("kept"))

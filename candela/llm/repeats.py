@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candela.llm.repeat_filter import SLOT_BITS, hit_twice, repeated_slots
 from candela.llm.shared import new_shared_folder, text_slices, whole_runs
 
 ANCHOR = 16
@@ -114,27 +115,44 @@ def repeated_ranges(docs: DataFrame, length: int = 200, crowded: int = CROWDED)
     """
     spark = docs.sparkSession
 
+    def place(anchor: np.ndarray) -> np.ndarray:
+        return ((anchor.view(np.uint64) * B) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+    def places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in text_slices(batch):
+                found = [place(anchor) for t in texts for anchor, *_ in segments(t.encode(), length)]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found))], ["slot"])
+
+    docs = docs.select("doc_id", "text", F.hash("text").alias("copy"))
+    again = spark.sparkContext.broadcast(repeated_slots(docs.select("text").mapInArrow(places, "slot long")))
+
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in text_slices(batch):
-                found: list[list[np.ndarray]] = [[] for _ in range(6)]
+                found: list[tuple[np.ndarray, ...]] = []
                 for row, text in enumerate(t.encode() for t in texts):
-                    for anchor, start, before, windows in segments(text, length):
+                    for columns in segments(text, length):
+                        maybe = hit_twice(again.value, place(columns[0]))
+                        anchor, start, before, windows = (c[maybe] for c in columns)
                         same = np.fromiter((xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(start, start + windows + length - 1)), np.uint64, len(start)).view(np.int64)
-                        for column, values in zip(found, (np.full(len(start), row), anchor, same, start, before, windows)):
-                            column.append(values)
-                if found[0]:
-                    row, *values = map(np.concatenate, found)
+                        found.append((np.full(len(start), row), anchor, same, start, before, windows))
+                if found:
+                    row, *values = map(np.concatenate, zip(*found))
                     take = pa.array(row)
                     kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int16(), pa.int16())
                     yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(take), rows.column("copy").take(take), *(pa.array(v).cast(k) for v, k in zip(values, kinds))], ["doc_id", "copy", "anchor", "segment", "start", "before", "windows"])
 
-    docs = docs.select("doc_id", "text", F.hash("text").alias("copy"))
+    # Only segments whose anchor may occur again are kept; the filter's false alarms fall out when they are counted.
     path = new_shared_folder(spark, "segments")
-    docs.mapInArrow(cut, "doc_id long, copy int, anchor long, segment long, start int, before short, windows short").write.parquet(path)
+    docs.mapInArrow(cut, "doc_id long, copy int, anchor long, segment long, start int, before short, windows short").write.option("compression", "zstd").parquet(path)
     every = spark.read.parquet(path)
 
+    path = new_shared_folder(spark, "different-segments")
     different = every.groupBy("anchor", "segment").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "copy", "start", "before", "windows")).alias("first"))
+    different.write.option("compression", "zstd").parquet(path)
+    different = spark.read.parquet(path)
     shared = different.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1")
     alike = every.join(different.where("times > 1").select("anchor", "segment"), ["anchor", "segment"])
     alike = alike.select("doc_id", "copy", F.col("start").alias("begin"), (F.col("start") + F.col("windows") + length - 1).alias("end"))
@@ -192,8 +210,8 @@ def repeated_ranges(docs: DataFrame, length: int = 200, crowded: int = CROWDED)
                 yield pa.RecordBatch.from_arrays([pa.array([doc_id] * count, pa.int64()), pa.array([copy] * count, pa.int32()), pa.array(begin), pa.array(begin + np.int32(length)), pa.array(digests, pa.binary())], ["doc_id", "copy", "begin", "end", "window"])
 
     windows = pieces.where(F.col("variants") > crowded).mapInArrow(hashed, ranges + ", window binary")
-    again = windows.groupBy("window").count().where("count > 1").select("window")
-    return found.unionByName(windows.join(again, "window").drop("window"))
+    repeated = windows.groupBy("window").count().where("count > 1").select("window")
+    return found.unionByName(windows.join(repeated, "window").drop("window"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
