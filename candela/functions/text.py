@@ -28,6 +28,7 @@ def fixed2(x: Column) -> Column:
     then is the exact value compared with the half, through an error-free
     product, and rounded down toward zero when it lies below.
     """
+    x = F.when(x == 0, F.lit(0.0)).otherwise(x)
     text = x.cast("string")
     half = text.rlike(r"^-?[0-9]+\.[0-9][0-9]5$")
     ax = F.abs(x)
@@ -41,8 +42,14 @@ def fixed2(x: Column) -> Column:
 
 
 def shortest_decimal(x: Column) -> Column:
-    """The shortest round-trip decimal text of a double, without a trailing '.0' (9.0 -> '9')."""
-    return F.regexp_replace(x.cast("string"), r"\.0$", "")
+    """The shortest round-trip decimal text of a double, without exponent, '-0' or a trailing '.0' (9.0 -> '9').
+
+    Only magnitudes that no decimal type holds keep their exponent.
+    """
+    text = F.when(x == 0, F.lit("0")).otherwise(x.cast("string"))
+    plain = F.when(F.abs(x) < 1, text.try_cast("decimal(38,30)")).otherwise(text.try_cast("decimal(38,10)")).cast("string")
+    written = F.when(text.contains("E"), F.coalesce(F.regexp_replace(plain, r"0+$", ""), text)).otherwise(text)
+    return F.regexp_replace(written, r"\.0?$", "")
 
 
 def split_reason_list(text: Column) -> Column:

@@ -12,6 +12,9 @@ and one sort) instead of one step per column.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -78,7 +81,6 @@ class Layers:
         self.window = window if window is not None else series_window()
         self.layers: dict[int, dict[str, Column]] = {}
         self.temps: list[str] = []
-        self._means: dict[str, tuple[str, int]] = {}
 
     def put(self, layer: int, name: str, expr: Column, temp: bool = False) -> str:
         self.layers.setdefault(layer, {})[name] = expr
@@ -104,33 +106,23 @@ class Layers:
         return layer
 
     def rolling_mean(self, name: str, source: str | Column, n: int, after: int = -1, temp: bool = False) -> int:
-        """Add ``name``: the n-bar mean of ``source`` (available after layer ``after``), O(1) per bar.
+        """Add ``name``: the n-bar mean of ``source`` (available after layer ``after``), for long windows.
 
-        For long windows: a difference of running sums, null unless all n inputs
-        are present. A window of equal values returns exactly that value; a
-        running count of value changes finds such windows without a frame scan.
-        Several lengths over one source share its running sums. Returns the
-        layer of the result (after + 3).
+        The window is put together from blocks of up to 20 bars, so a bar costs a few dozen steps, not n, and only
+        values inside the window count. Null unless all n inputs are present; a window of equal values returns exactly
+        that value. Returns the layer of the result (after + 3).
         """
-        w = self.window
-        key = str(source)
-        x = col_(source)
-        if key not in self._means:
-            tag = f"_rm{len(self._means)}"
-            self._means[key] = (tag, after)
-            run = since_start(w)
-            changed = F.when(x != F.lag(x, 1).over(w), F.lit(1)).otherwise(F.lit(0))
-            self.put(after + 1, f"{tag}_d", changed, temp=True)
-            self.put(after + 1, f"{tag}_s", F.sum(F.coalesce(x, F.lit(0.0))).over(run), temp=True)
-            self.put(after + 1, f"{tag}_c", F.count(x).over(run), temp=True)
-            self.put(after + 2, f"{tag}_k", F.sum(F.col(f"{tag}_d")).over(run), temp=True)
-        tag, base = self._means[key]
-        s, cnt, k = F.col(f"{tag}_s"), F.col(f"{tag}_c"), F.col(f"{tag}_k")
-        full = (cnt - F.coalesce(F.lag(cnt, n).over(w), F.lit(0))) == n
-        flat = (k - F.coalesce(F.lag(k, n - 1).over(w), F.lit(0))) == 0
-        total = s - F.coalesce(F.lag(s, n).over(w), F.lit(0.0))
-        self.put(base + 3, name, F.when(full, F.when(flat, x).otherwise(total / F.lit(float(n)))), temp)
-        return base + 3
+        block = max(b for b in range(1, 21) if n % b == 0)
+        x, frame = col_(source), trailing(self.window, block)
+        part = F.struct(F.sum(x).over(frame).alias("sum"), F.min(x).over(frame).alias("low"), F.max(x).over(frame).alias("high"), F.count(x).over(frame).alias("n"))
+        self.put(after + 1, f"_{name}_block", part, temp=True)
+        earlier = [F.lag(f"_{name}_block", k).over(self.window) for k in range(block, n, block)]
+        self.put(after + 2, f"_{name}_parts", F.array(F.col(f"_{name}_block"), *earlier), temp=True)
+        parts = [F.col(f"_{name}_parts")[k] for k in range(n // block)]
+        low, high = (reduce(choose, (p[side] for p in parts)) for choose, side in ((F.least, "low"), (F.greatest, "high")))
+        total, present = (reduce(add, (p[field] for p in parts)) for field in ("sum", "n"))
+        self.put(after + 3, name, F.when(present == n, F.when(low == high, low).otherwise(total / F.lit(float(n)))), temp)
+        return after + 3
 
     def apply(self, df: DataFrame) -> DataFrame:
         out = df

@@ -3,7 +3,7 @@
 Every indicator registers its expressions in a ``Layers`` builder; the
 ``add_*`` functions apply a single indicator to a DataFrame of distinct bars
 (``Ticker``, ``Date`` and the price columns, NaN already read as null), and
-``add_window_indicators`` applies them all at once. All windows share one
+``window_indicators`` registers them all at once. All windows share one
 partitioning (Ticker) and one order (Date), so the whole set runs after a
 single shuffle and sort; Catalyst drops windows whose columns are not selected.
 
@@ -23,7 +23,7 @@ from candela.schemas import PLACEHOLDER_COLUMNS
 ANNUALISATION_DAYS = 252
 
 
-# Windows up to this length are computed from one frame scan; longer ones from running sums.
+# Windows up to this length are computed from one frame scan; longer ones are put together from blocks.
 SHORT_WINDOW = 20
 
 
@@ -158,10 +158,6 @@ def _apply(df: DataFrame, *indicators, **kwargs) -> DataFrame:
     return L.apply(df)
 
 
-def add_window_indicators(df: DataFrame) -> DataFrame:
-    return _apply(df, window_indicators)
-
-
 def add_moving_averages(df: DataFrame, spans=(20, 50, 200)) -> DataFrame:
     return _apply(df, moving_averages, spans=spans)
 

@@ -118,10 +118,14 @@ def short_name(name) -> F.Column:
     """The name cut to its first four UTF-16 code units when longer (four characters for CJK names).
 
     Cut on the UTF-16 encoding, as the screener's strings count, so a name with
-    characters outside the Basic Multilingual Plane is cut at the same place.
+    characters outside the Basic Multilingual Plane is cut at the same place; the
+    half of such a character that remains is shown as the replacement character.
     """
-    utf16 = F.encode(name, "UTF-16BE")
-    return F.decode(F.substring(utf16, 1, 2 * SHORT_NAME_LENGTH), "UTF-16BE")
+    units = F.encode(name, "UTF-16BE")
+    last = F.hex(F.substring(units, 2 * SHORT_NAME_LENGTH - 1, 1))
+    whole = F.decode(F.substring(units, 1, 2 * SHORT_NAME_LENGTH), "UTF-16BE")
+    before_last = F.decode(F.substring(units, 1, 2 * SHORT_NAME_LENGTH - 2), "UTF-16BE")
+    return F.when(last.between("D8", "DB"), F.concat(before_last, F.lit("\N{REPLACEMENT CHARACTER}"))).otherwise(whole)
 
 
 def score_comparison(scan: DataFrame) -> DataFrame:

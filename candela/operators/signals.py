@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candela.functions.windows import Layers, flag, prev, series_window
+from candela.functions.windows import Layers, flag
 
 # RSI levels of the bullish and bearish ranges.
 RSI_BULL_MIN, RSI_BEAR_MAX = 48.0, 45.0
@@ -32,31 +32,22 @@ SCORE_WEIGHTS = {
 SIGNAL_LIGHTS = {"BUY": "\U0001F7E2", "WATCH": "\U0001F7E1", "AVOID": "\U0001F534"}
 
 
-def trend_states() -> dict:
-    """States, not crossing events: MA50 vs MA200, Close vs the bands, MACD line sign."""
+def price_states() -> dict:
+    """States, not crossing events: MA50 vs MA200, Close vs the bands."""
     return {
         "GoldenCross_ShortOverLong": flag(F.col("MA50") > F.col("MA200")),
         "DeathCross_ShortUnderLong": flag(F.col("MA50") < F.col("MA200")),
         "BB_Breakout_Upper": flag(F.col("Close") > F.col("BB_Upper")),
         "BB_Breakdown_Lower": flag(F.col("Close") < F.col("BB_Lower")),
-        "MACD_AboveZero": flag(F.col("MACD_Line") > 0),
     }
 
 
-def add_trend_states(df: DataFrame) -> DataFrame:
-    return df.withColumns(trend_states())
+def macd_state() -> dict:
+    return {"MACD_AboveZero": flag(F.col("MACD_Line") > 0)}
 
 
-def add_macd_crossovers(df: DataFrame) -> DataFrame:
-    """Bull: the line-minus-signal sign turns positive from <= 0; bear: negative from >= 0."""
-    out = df.withColumn("_macd_s", F.signum(F.col("MACD_Line") - F.col("MACD_Signal")))
-    s, p = F.col("_macd_s"), prev("_macd_s", 1, series_window())
-    return out.withColumns(
-        {
-            "MACD_BullCross": flag((p <= 0) & (s > 0)),
-            "MACD_BearCross": flag((p >= 0) & (s < 0)),
-        }
-    ).drop("_macd_s")
+def add_trend_states(df: DataFrame) -> DataFrame:
+    return df.withColumns(price_states() | macd_state())
 
 
 def rsi_ranges() -> dict:
@@ -118,15 +109,21 @@ def add_tech_confirm(df: DataFrame) -> DataFrame:
     return df.withColumns(tech_confirm())
 
 
-def add_radar(df: DataFrame) -> DataFrame:
-    """Radar_Pass: beating the sector or the index (missing counts as 0); Radar_Score 0-100."""
+def add_radar_pass(df: DataFrame) -> DataFrame:
+    """Radar_Pass: beating the sector or the index; a missing return counts as 0."""
     sector_up = F.coalesce(F.col("RelToSector20D"), F.lit(0.0)) > 0
     bench_up = F.coalesce(F.col("RelToBenchmark20D"), F.lit(0.0)) > 0
-    out = df.withColumns({"Radar_Pass": flag(sector_up | bench_up), "_sector_up": flag(sector_up)})
+    return df.withColumns({"Radar_Pass": flag(sector_up | bench_up), "_sector_up": flag(sector_up)})
+
+
+def add_radar_score(df: DataFrame) -> DataFrame:
+    """Radar_Score: the weighted flags, 0-100."""
     score = sum((F.lit(w) * F.col(c) for c, w in SCORE_WEIGHTS.items()), F.lit(0))
-    return out.withColumn(
-        "Radar_Score", F.least(F.greatest(score, F.lit(0)), F.lit(100)).cast("int")
-    ).drop("_sector_up")
+    return df.withColumn("Radar_Score", F.least(F.greatest(score, F.lit(0)), F.lit(100)).cast("int")).drop("_sector_up")
+
+
+def add_radar(df: DataFrame) -> DataFrame:
+    return add_radar_score(add_radar_pass(df))
 
 
 def add_decision(df: DataFrame) -> DataFrame:
@@ -140,25 +137,11 @@ def add_decision(df: DataFrame) -> DataFrame:
     return df.withColumn("Buy_Signal", decision).withColumn("Signal_Light", light)
 
 
-def add_row_signals(df: DataFrame) -> DataFrame:
-    """The signal columns that need no window: everything but the MACD crosses.
+def add_price_signals(df: DataFrame) -> DataFrame:
+    """The signals that need no exponential average: all flags but the MACD ones, Radar_Pass and the decision.
 
-    Expects the ATR mean (``add_atr_mean``) and the cross flags to be present.
-    The independent flags are one projection.
+    Expects the ATR mean (``add_atr_mean``). The independent flags are one projection.
     """
     atr = {"ATR_Breakout_Flag": flag(F.col("ATR14") >= F.lit(ATR_BREAKOUT_MULTIPLE) * F.col("_atr_m"))}
-    flags = {**trend_states(), **rsi_ranges(), **atr, **volume_expansion(), **tech_confirm()}
-    out = df.withColumns(flags).drop("_atr_m")
-    return add_decision(add_radar(out))
-
-
-def add_signals(df: DataFrame) -> DataFrame:
-    """All seventeen signal columns, the MACD crosses as a window step."""
-    out = add_trend_states(df)
-    out = add_macd_crossovers(out)
-    out = add_rsi_ranges(out)
-    out = add_atr_breakout(out)
-    out = add_volume_expansion(out)
-    out = add_tech_confirm(out)
-    out = add_radar(out)
-    return add_decision(out)
+    flags = {**price_states(), **rsi_ranges(), **atr, **volume_expansion(), **tech_confirm()}
+    return add_decision(add_radar_pass(df.withColumns(flags).drop("_atr_m")))

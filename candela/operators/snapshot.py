@@ -15,8 +15,7 @@ WATCHLIST_EMPTY = ["Suggest_Action", "Data_Updated_At", "Status"]
 def latest_rows(daily: DataFrame, columns: list[str], key: str = "Ticker", order: str = "Date") -> DataFrame:
     """Each key's row with the greatest ``order`` value, nulls included, narrowed to ``columns``.
 
-    An aggregation rather than a ranking window: the daily table already arrives
-    partitioned and sorted by Ticker, so this adds no shuffle and no sort.
+    For stored tables: one aggregation, with a shuffle of each task's latest rows.
     """
     values = [c for c in columns if c != key]
     latest = F.max_by(F.struct(*values), order)

@@ -14,11 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candela.functions.windows import Layers
-from candela.operators.exponential import add_exponential_averages
+from candela.functions.windows import Layers, prev
+from candela.operators.exponential import CROSS_COLUMNS, EMA_COLUMNS, MACD_COLUMNS, add_exponential_averages
 from candela.operators.indicators import average_range, window_indicators
 from candela.operators.relative import attach_benchmark, attach_sector, relative_strength
-from candela.operators.signals import add_row_signals, atr_mean
+from candela.operators.signals import SCORE_WEIGHTS, add_price_signals, add_radar_score, atr_mean, macd_state
 from candela.plans.sizing import broadcast_within_bound, measure
 from candela.schemas import DAILY_TEMPLATE_COLUMNS, RELATIVE_COLUMNS
 from candela.sources.config import benchmark_series, sector_lookup
@@ -30,23 +30,29 @@ DEFAULT_BENCHMARK = "MKT300"
 DAILY_COLUMNS = DAILY_TEMPLATE_COLUMNS + ["Bench_Close", "Sector", "Sector_Close"]
 
 
+def calendar_span(bars: DataFrame) -> DataFrame:
+    """A row for each calendar day between the first and the last bar: a cheap bound on the trading days."""
+    ends = bars.agg(F.min("Date").alias("first"), F.max("Date").alias("last"))
+    return ends.select(F.explode(F.sequence("first", "last")).alias("Date"))
+
+
 def with_comparison_series(bars: DataFrame, index_levels: DataFrame | None, sector_map: DataFrame | None,
                           symbol: str | None = DEFAULT_BENCHMARK, panel: DataFrame | None = None) -> DataFrame:
     """Attach Bench_Close, Sector and Sector_Close to distinct bars.
 
     Without an index table (or symbol) Bench_Close is null; without a sector map
     Sector and Sector_Close are null. ``panel`` (the bars before deduplication,
-    by default the bars) is only scanned for its distinct dates.
+    by default the bars) is only scanned for its first and last date.
     """
     bench = benchmark_series(index_levels, symbol) if symbol else None
     if sector_map is None:
         return attach_sector(attach_benchmark(bars, bench), None, None)
     sectors = sector_lookup(sector_map)
-    # Size checks in one job: the lookup, its distinct sectors, the trading days and the index series.
+    # Size checks in one job: the lookup, its distinct sectors, the calendar days and the index series.
     sides = {
         "sectors": sectors,
         "labels": sectors.select("Sector").distinct(),
-        "days": (panel if panel is not None else bars).select("Date").distinct(),
+        "days": calendar_span(panel if panel is not None else bars),
     }
     if bench is not None:
         sides["bench"] = bench
@@ -68,28 +74,43 @@ def with_comparison_series(bars: DataFrame, index_levels: DataFrame | None, sect
     return out.join(series, ["Sector", "Date"], "left")
 
 
-def compute_daily(bars: DataFrame, relative: bool = True) -> DataFrame:
-    """Indicators, relative strength and signals over distinct bars with comparison series attached.
+def compute_daily(bars: DataFrame, relative: bool = True, columns: list[str] = DAILY_COLUMNS) -> DataFrame:
+    """The wanted columns over distinct bars with comparison series attached (and perhaps some more).
 
-    Order matters for the plan: every window runs first on one Ticker
-    partitioning, the grouped exponential stage reuses it, and what follows is
-    row-wise.
+    Order matters for the plan: every window runs first on one Ticker partitioning, and the signals follow from it.
+    The grouped exponential stage comes last, reuses that partitioning, gets only the columns that are still needed,
+    and is left out when nothing wanted depends on it. Besides the daily columns there are ``Last_Bar`` (is it the
+    ticker's latest?) and ``previous_signal`` (the decision one bar before), which need no further shuffle here.
     """
+    wanted = set(columns)
     L = Layers()
     window_indicators(L)
     atr_mean(L, after=average_range(L))
     if relative:
         relative_strength(L)
+    if "Last_Bar" in wanted:
+        L.put(0, "Last_Bar", F.lead("Date").over(L.window).isNull())
     out = L.apply(bars)
     if not relative:
         out = out.withColumns({c: F.lit(None).cast("double") for c in RELATIVE_COLUMNS})
-    out = add_exponential_averages(out, ema=True, macd=True, crosses=True)
-    return add_row_signals(out)
+    out = add_price_signals(out)
+    if "previous_signal" in wanted:
+        out = out.withColumn("previous_signal", prev("Buy_Signal", 1, L.window))
+
+    ema, crosses, score = bool(wanted & set(EMA_COLUMNS)), bool(wanted & set(CROSS_COLUMNS)), "Radar_Score" in wanted
+    macd = crosses or score or bool(wanted & {*MACD_COLUMNS, "MACD_AboveZero"})
+    if not (ema or macd):
+        return out
+    needed = wanted | {"Ticker", "Date", "Close"} | (set(SCORE_WEIGHTS) if score else set())
+    out = add_exponential_averages(out.select(*(c for c in out.columns if c in needed)), ema, macd, crosses)
+    if macd:
+        out = out.withColumns(macd_state())
+    return add_radar_score(out) if score else out
 
 
 def daily_metrics(prices: DataFrame, index_levels: DataFrame | None = None, sector_map: DataFrame | None = None,
-                  symbol: str | None = DEFAULT_BENCHMARK) -> DataFrame:
-    """The full daily table: one row per distinct bar with all 68 columns.
+                  symbol: str | None = DEFAULT_BENCHMARK, columns: list[str] = DAILY_COLUMNS) -> DataFrame:
+    """The daily table: one row per distinct bar with all 68 columns, or only the wanted ones.
 
     Without an index table both relative columns are null (the sector one too),
     so every bar is AVOID.
@@ -97,10 +118,10 @@ def daily_metrics(prices: DataFrame, index_levels: DataFrame | None = None, sect
     bars = distinct_bars(prices)
     with_refs = with_comparison_series(bars, index_levels, sector_map if index_levels is not None else None, symbol, prices)
     relative = index_levels is not None and bool(symbol)
-    daily = compute_daily(with_refs, relative=relative)
-    if relative and sector_map is None:
+    daily = compute_daily(with_refs, relative, columns)
+    if relative and sector_map is None and "RelToSector20D" in columns:
         daily = daily.withColumn("RelToSector20D", F.lit(None).cast("double"))
-    return daily.select(*DAILY_COLUMNS)
+    return daily.select(*columns)
 
 
 def daily_template(daily: DataFrame) -> DataFrame:

@@ -16,10 +16,9 @@ from candela.operators import quality, reports, screener as scr, signals as sig
 from candela.operators.exponential import EMA_COLUMNS, MACD_COLUMNS, add_exponential_averages
 from candela.operators.relative import add_relative_strength, attach_benchmark
 from candela.operators.relative import sector_index as build_sector_index
-from candela.operators.snapshot import latest_snapshot as snapshot_of
 from candela.operators.snapshot import watchlist
-from candela.plans.daily import DEFAULT_BENCHMARK, daily_metrics, daily_template, with_comparison_series
-from candela.schemas import SIGNAL_COLUMNS
+from candela.plans.daily import DAILY_COLUMNS, DEFAULT_BENCHMARK, daily_metrics, daily_template, with_comparison_series
+from candela.schemas import SIGNAL_COLUMNS, SNAPSHOT_COLUMNS
 from candela.sources import config, vendor
 from candela.sources.prices import conform_prices, distinct_bars
 from candela.sources.screener import screener_scan as scan_screener
@@ -38,15 +37,21 @@ def _bars(spark: SparkSession, root: str) -> DataFrame:
     return distinct_bars(_prices(spark, root))
 
 
-def _daily(spark: SparkSession, root: str, symbol: str = DEFAULT_BENCHMARK) -> DataFrame:
+def _daily(spark: SparkSession, root: str, columns: list[str] = DAILY_COLUMNS, symbol: str = DEFAULT_BENCHMARK) -> DataFrame:
     return daily_metrics(
         _prices(spark, root),
         read_optional_table(spark, root, "index_levels"),
         read_optional_table(spark, root, "sector_map"),
         symbol,
+        columns,
     )
 
 
+def _latest(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """The wanted columns of each ticker's latest bar."""
+    return _daily(spark, root, [*columns, "Last_Bar"]).where("Last_Bar").select(*columns)
+
+
 def _scan(spark: SparkSession, root: str) -> DataFrame:
     return scan_screener(read_table(spark, root, "screener"))
 
@@ -143,7 +148,7 @@ def moving_averages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exponential_averages(spark: SparkSession, root: str) -> DataFrame:
-    out = add_exponential_averages(_bars(spark, root), ema=True, macd=False)
+    out = add_exponential_averages(_bars(spark, root).select(*KEY, "Close"), ema=True, macd=False)
     return out.select(*KEY, *EMA_COLUMNS)
 
 
@@ -168,7 +173,7 @@ def stochastic_oscillator(spark: SparkSession, root: str) -> DataFrame:
 
 
 def macd(spark: SparkSession, root: str) -> DataFrame:
-    out = add_exponential_averages(_bars(spark, root), ema=False, macd=True)
+    out = add_exponential_averages(_bars(spark, root).select(*KEY, "Close"), ema=False, macd=True)
     return out.select(*KEY, *MACD_COLUMNS)
 
 
@@ -233,7 +238,7 @@ def trend_state_flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def macd_crossovers(spark: SparkSession, root: str) -> DataFrame:
-    out = add_exponential_averages(_bars(spark, root), ema=False, macd=True, crosses=True)
+    out = add_exponential_averages(_bars(spark, root).select(*KEY, "Close"), ema=False, macd=True, crosses=True)
     return out.select(*KEY, "MACD_BullCross", "MACD_BearCross")
 
 
@@ -256,15 +261,15 @@ def tech_confirm(spark: SparkSession, root: str) -> DataFrame:
 
 
 def radar_score(spark: SparkSession, root: str) -> DataFrame:
-    return _daily(spark, root).select(*KEY, "Radar_Pass", "Radar_Score")
+    return _daily(spark, root, [*KEY, "Radar_Pass", "Radar_Score"])
 
 
 def buy_decision(spark: SparkSession, root: str) -> DataFrame:
-    return _daily(spark, root).select(*KEY, "Buy_Signal", "Signal_Light")
+    return _daily(spark, root, [*KEY, "Buy_Signal", "Signal_Light"])
 
 
 def composite_signals(spark: SparkSession, root: str) -> DataFrame:
-    return _daily(spark, root).select(*KEY, *SIGNAL_COLUMNS)
+    return _daily(spark, root, [*KEY, *SIGNAL_COLUMNS])
 
 
 # ---- daily job outputs and reports --------------------------------------------------------
@@ -280,23 +285,23 @@ def daily_template_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return snapshot_of(_daily(spark, root))
+    return _latest(spark, root, SNAPSHOT_COLUMNS)
 
 
 def watchlist_export(spark: SparkSession, root: str) -> DataFrame:
-    return watchlist(snapshot_of(_daily(spark, root)), read_table(spark, root, "universe"))
+    return watchlist(_latest(spark, root, SNAPSHOT_COLUMNS), read_table(spark, root, "universe"))
 
 
 def top_radar_tickers(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    return reports.top_radar_tickers(snapshot_of(_daily(spark, root)), k)
+    return reports.top_radar_tickers(_latest(spark, root, ["Ticker", "Radar_Score", "Buy_Signal", "Close"]), k)
 
 
 def sector_signal_breadth(spark: SparkSession, root: str) -> DataFrame:
-    return reports.sector_signal_breadth(_daily(spark, root))
+    return reports.sector_signal_breadth(_daily(spark, root, ["Sector", "Date", "Buy_Signal", "Radar_Score"]))
 
 
 def signal_changes(spark: SparkSession, root: str) -> DataFrame:
-    return reports.signal_changes(_daily(spark, root))
+    return reports.signal_changes(_daily(spark, root, [*KEY, "previous_signal", "Buy_Signal", "Radar_Score"]))
 
 
 def golden_cross_events(spark: SparkSession, root: str) -> DataFrame:
@@ -312,7 +317,7 @@ def golden_cross_events(spark: SparkSession, root: str) -> DataFrame:
 
 def sector_leaders(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     sectors = config.sector_lookup(read_table(spark, root, "sector_map"))
-    return reports.sector_leaders(snapshot_of(_daily(spark, root)), sectors, k)
+    return reports.sector_leaders(_latest(spark, root, ["Ticker", "RelToSector20D"]), sectors, k)
 
 
 def sector_momentum(spark: SparkSession, root: str) -> DataFrame:
@@ -369,16 +374,16 @@ def screener_report(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_bar_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed vendor files of ``root`` into a fresh bar table; return the final table."""
-    from candela.streaming.bar_ingest import BarIngestStream, landed_stream, streaming_root
+    from candela.streaming.bar_ingest import BarIngestStream, landed_files, landed_stream, streaming_root
 
     job = BarIngestStream(streaming_root(spark, "bar-ingest"))
-    job.run(landed_stream(spark, root, file_glob="vendor_bars*.parquet")).awaitTermination()
+    job.run(landed_stream(spark, landed_files(root))).awaitTermination()
     return job.bars(spark, read_table(spark, root, "universe"))
 
 
 def streaming_signal_update(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed vendor files of ``root``, keeping a snapshot per ticker; return the final snapshot."""
-    from candela.streaming.bar_ingest import landed_stream, streaming_root
+    from candela.streaming.bar_ingest import landed_files, landed_stream, streaming_root
     from candela.streaming.signal_update import SignalUpdateStream
 
     job = SignalUpdateStream(
@@ -387,5 +392,5 @@ def streaming_signal_update(spark: SparkSession, root: str) -> DataFrame:
         read_optional_table(spark, root, "index_levels"),
         read_optional_table(spark, root, "sector_map"),
     )
-    job.run(landed_stream(spark, root, file_glob="vendor_bars*.parquet")).awaitTermination()
+    job.run(landed_stream(spark, landed_files(root))).awaitTermination()
     return job.current_snapshot(spark)

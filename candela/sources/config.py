@@ -73,15 +73,13 @@ def universe_names(universe: DataFrame) -> DataFrame:
 
 
 def benchmark_series(index_levels: DataFrame | None, symbol: str) -> DataFrame | None:
-    """One index series (exact Symbol match) as (Date, Bench_Close), identical rows once.
+    """One index series (exact Symbol match) as (Date, Bench_Close), one row per Date.
 
-    Returns None when there is no index table.
+    A Date with several closes takes the highest, so that joining the series never adds bars. Returns None when there
+    is no index table.
     """
     if index_levels is None:
         return None
     require_columns(index_levels, ["Symbol", "Date", "Close"], "index table")
-    return (
-        index_levels.where(F.col("Symbol") == F.lit(symbol))
-        .select(F.col("Date").cast("date").alias("Date"), nan_to_null(F.col("Close").cast("double")).alias("Bench_Close"))
-        .dropDuplicates()
-    )
+    close = nan_to_null(F.col("Close").cast("double"))
+    return index_levels.where(F.col("Symbol") == F.lit(symbol)).groupBy(F.col("Date").cast("date").alias("Date")).agg(F.max(close).alias("Bench_Close"))

@@ -1,15 +1,15 @@
 """Continuous ingest of landed vendor quote files into the canonical bar table.
 
 Landed files are read as a stream with the declared all-text schema. Each
-micro-batch is merged into a landing table keyed by (code, trade_day) in which
-the latest ``fetched_at`` wins, so late and revised prints replace earlier
-ones. Rows whose trade_day is text but not a valid date go to a quarantine
+micro-batch appends its own latest landings by (code, trade_day); readers take
+the latest ``fetched_at`` of all batches, so late and revised prints replace
+earlier ones. Rows whose trade_day is text but not a valid date go to a quarantine
 table, and their code yields no bars. The canonical bar table is derived from
 the two tables exactly as the batch ingest derives it from the landed files.
 
-Every batch writes snapshot number ``batch_id + 1`` of each table (see
-``candela.sources.sinks``). A batch that is replayed after a failure finds its
-snapshot already committed and skips it, so with the stream's checkpoint a
+Every batch writes folder number ``batch_id + 1`` of each table (see
+``candela.sources.sinks``), so its cost follows its own size. A batch that is replayed after a failure finds its
+folder already committed and skips it, so with the stream's checkpoint a
 restarted run loses and doubles nothing.
 """
 
@@ -27,7 +27,7 @@ from candela.schemas import BAR_COLUMNS, VENDOR_SCHEMA
 from candela.session import ensure_checkpoint_dir
 from candela.sources import sinks
 from candela.sources.config import vendor_codes
-from candela.sources.vendor import DEFAULT_START, VENDOR_FIELDS, latest_landing
+from candela.sources.vendor import DEFAULT_START, VENDOR_FIELDS
 
 LANDING_VALUES = list(VENDOR_FIELDS.values())
 LANDING_COLUMNS = ["code", "trade_day", *LANDING_VALUES, "fetched_at"]
@@ -44,14 +44,15 @@ def landed_stream(spark: SparkSession, path: str, file_glob: str | None = None,
     return reader.parquet(path)
 
 
-def merge_landings(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The landing table after a batch: per (code, trade_day), the latest landing."""
-    rows = batch.where(F.col("trade_day").isNotNull()).select(*LANDING_COLUMNS)
-    if state is not None:
-        rows = state.select(*LANDING_COLUMNS).unionByName(rows)
-    latest = latest_landing(rows, ["code", "trade_day"], "fetched_at", [*LANDING_VALUES])
-    landed = rows.groupBy("code", "trade_day").agg(F.max("fetched_at").alias("fetched_at"))
-    return latest.join(landed, ["code", "trade_day"]).select(*LANDING_COLUMNS)
+def landed_files(root: str) -> str:
+    """The landed quotes below ``root``, a single file or a folder of part files, as a path that a stream can watch."""
+    return f"{root}/vendor_bars.parque[t]"
+
+
+def latest_landings(rows: DataFrame) -> DataFrame:
+    """Per (code, trade_day), the latest landing."""
+    latest = F.max(F.struct("fetched_at", *LANDING_VALUES)).alias("latest")
+    return rows.where(F.col("trade_day").isNotNull()).groupBy("code", "trade_day").agg(latest).select("code", "trade_day", "latest.*").select(*LANDING_COLUMNS)
 
 
 def unreadable_days(batch: DataFrame) -> DataFrame:
@@ -91,25 +92,27 @@ class BarIngestStream:
         version = batch_id + 1
         if any(v == version for v, _ in sinks.committed_versions(spark, self.landings)):
             return
-        bad = unreadable_days(batch)
-        current_q = sinks.read_versioned(spark, self.quarantine)
-        new_q = bad if current_q is None else current_q.select(*QUARANTINE_COLUMNS).unionByName(bad)
-        sinks.write_versioned(new_q.dropDuplicates(), self.quarantine, version=version)
-        merged = merge_landings(sinks.read_versioned(spark, self.landings), batch)
-        sinks.write_versioned(merged, self.landings, version=version)
+        sinks.write_versioned(unreadable_days(batch).dropDuplicates(), self.quarantine, version=version)
+        sinks.write_versioned(latest_landings(batch), self.landings, version=version)
 
     def run(self, stream: DataFrame, available_now: bool = True):
-        """Process what has landed (``available_now``) or keep running; returns the query."""
+        """Process what has landed (``available_now``) or keep running; returns the query.
+
+        Fails when the tables hold batches but the stream's checkpoint is gone: batch numbers would start again and new
+        batches pass for old ones.
+        """
+        if sinks.committed_versions(stream.sparkSession, self.landings) and not sinks.exists(stream.sparkSession, self.checkpoint):
+            raise RuntimeError(f"{self.landings} holds batches, but the checkpoint {self.checkpoint} is missing")
         writer = stream.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
     def bars(self, spark: SparkSession, universe: DataFrame, start=DEFAULT_START, end=None) -> DataFrame | None:
         """The current canonical bar table."""
-        landings = sinks.read_versioned(spark, self.landings)
+        landings = sinks.read_batches(spark, self.landings)
         if landings is None:
             return None
-        return bars_from_landings(landings, sinks.read_versioned(spark, self.quarantine), universe, start, end)
+        return bars_from_landings(latest_landings(landings), sinks.read_batches(spark, self.quarantine), universe, start, end)
 
 
 def streaming_root(spark: SparkSession, name: str) -> str:

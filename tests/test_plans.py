@@ -78,3 +78,16 @@ def test_ingest_pre_aggregates_landings_and_prunes_the_scan(spark):
     # The vendor extras are never read.
     assert "amplitude_pct" not in plan and "turnover_rate_pct" not in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_decisions_need_no_python_and_snapshots_no_shuffle_after_it(spark):
+    from candela.plans import queries
+
+    def plan(query):
+        return query(spark, f"{data_root()}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+
+    assert "FlatMapGroups" not in plan(queries.buy_decision)
+    assert "FlatMapGroups" not in plan(queries.sector_leaders)
+    for query in (queries.latest_snapshot, queries.signal_changes):
+        above = plan(query).split("FlatMapGroups")[0]
+        assert "Exchange" not in above

@@ -80,3 +80,28 @@ def test_streamed_snapshot_equals_the_batch_snapshot(spark, tmp_path):
     batch = sorted(tuple(r) for r in latest_snapshot(daily_metrics(bars, index, sectors)).collect())
     assert streamed == batch
     assert [r[1] for r in streamed if r[0] == "000001.SZ"] == [25.55]
+
+
+def test_registered_jobs_read_a_folder_of_part_files(spark, tmp_path):
+    from candela.plans import queries
+
+    days = [f"2021-03-0{d}" for d in range(1, 6)]
+    quotes = spark.createDataFrame([_quote("600519", d, "10.50", i) for i, d in enumerate(days)], VENDOR_SCHEMA)
+    for name, parts in (("single", None), ("parts", 3)):
+        root = tmp_path / name
+        target = str(root / "vendor_bars.parquet")
+        quotes.repartition(3).write.parquet(target) if parts else quotes.toPandas().pipe(lambda p: (root.mkdir(), p.to_parquet(target, coerce_timestamps="us")))
+        spark.createDataFrame([(2, "600519.SH", "a", "b")], UNIVERSE_SCHEMA).write.parquet(str(root / "universe.parquet"))
+        streamed = sorted(map(tuple, queries.streaming_bar_ingest(spark, str(root)).collect()))
+        assert len(streamed) == 5 and streamed == sorted(map(tuple, queries.vendor_bar_ingest(spark, str(root)).collect()))
+
+
+def test_a_lost_checkpoint_fails_clearly(spark, tmp_path):
+    import pytest
+
+    spark.createDataFrame([_quote("600519", "2021-03-01", "10.50", 0)], VENDOR_SCHEMA).write.parquet(str(tmp_path / "landing"))
+    job = BarIngestStream(str(tmp_path / "tables"))
+    job.run(landed_stream(spark, str(tmp_path / "landing"))).awaitTermination()
+    job.checkpoint = str(tmp_path / "another")
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        job.run(landed_stream(spark, str(tmp_path / "landing")))
