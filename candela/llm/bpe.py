@@ -10,6 +10,7 @@ are then those of the whole run.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -30,6 +31,8 @@ PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 LEAF = 512
 #: Pieces up to this length are remembered; the memory is emptied when it holds so many.
 REMEMBERED_CHARS, REMEMBERED = 48, 1_000_000
+#: Short pieces that are handed to the tokenizer as one text.
+TOGETHER = 64
 
 Tokens = list[tuple[int, str]]
 
@@ -42,7 +45,10 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.leaf = leaf
-        self.added = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.added = {t.content: i for i, t in added.items()}
+        # An added token that leaves its neighbours alone can stand between pieces.
+        self.between = next(((t.content, i) for i, t in added.items() if not (t.lstrip or t.rstrip or t.single_word or t.normalized)), None)
         self.marks = re.compile("|".join(f"({re.escape(x)})" for x in self.added) or r"(?!)")
         # A marked word end makes the last token of a run depend on where the run ends, so such runs stay whole.
         self.splits = not getattr(self.tokenizer.model, "end_of_word_suffix", None)
@@ -54,7 +60,7 @@ class Encoder:
             self.known.clear()
         found = {p for ps in pieces for p in ps}.difference(self.known)
         short = [p for p in found if len(p) <= self.leaf]
-        ids = {p: np.array(e.ids, "<u4").tobytes() for p, e in zip(short, self.tokenizer.encode_batch_fast(short, add_special_tokens=False))}
+        ids = dict(zip(short, self.encode_short(short)))
         ids |= {p: np.array(self.encode_long(p), "<u4").tobytes() for p in found if len(p) > self.leaf}
         self.known |= ids
         out = [b"".join(map(self.known.__getitem__, ps)) for ps in pieces]
@@ -63,6 +69,20 @@ class Encoder:
                 del self.known[p]
         return out
 
+    def encode_short(self, pieces: list[str]) -> Iterator[bytes]:
+        """The ids of each piece, encoded many at a time with an added token between them."""
+        between, mark = self.between or ("", -1)
+        size = TOGETHER if between else 1
+        runs = [pieces[i : i + size] for i in range(0, len(pieces), size)]
+        for run, encoded in zip(runs, self.tokenizer.encode_batch_fast([between.join(r) for r in runs], add_special_tokens=False)):
+            ids = np.array(encoded.ids, "<u4")
+            marks = np.flatnonzero(ids == mark)
+            if len(marks) == len(run) - 1:
+                raw = ids.tobytes()
+                yield from (raw[a:b] for a, b in zip([0, *(4 * marks + 4).tolist()], [*(4 * marks).tolist(), len(raw)]))
+            else:  # A piece holds that token itself.
+                yield from (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(run, add_special_tokens=False))
+
     def encode_long(self, piece: str) -> list[int]:
         if not self.splits:
             return self.tokenizer.encode(piece, add_special_tokens=False).ids
@@ -103,6 +123,8 @@ class Encoder:
 @lru_cache(maxsize=2)
 def encoder(tokenizer_json: str) -> Encoder:
     """One encoder for each Python worker, so that its memory of pieces serves all of the worker's tasks."""
+    # Spark runs a task on each core, so threads of the tokenizer's own would only compete for them.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(tokenizer_json)
 
 

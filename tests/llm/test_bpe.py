@@ -22,6 +22,15 @@ def test_pieces_and_trees_give_the_tokenizers_ids(name):
         assert np.frombuffer(own.encode([text])[0], "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_encoded_together_stay_apart(name):
+    content = tokenizer_file(name)
+    reference = Tokenizer.from_str(content)
+    texts = ["one two", "", "a<|endoftext|>b c", "<|endoftext|>", "ends in <|endoftext|", "> starts so", "'s it", " é", "\u0301e", *(f"w{i} x{i}" for i in range(300))]
+    expected = [reference.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(x, "<u4").tolist() for x in Encoder(content).encode(texts)] == expected
+
+
 def test_documents_round_trip(spark):
     content = tokenizer_file("byte_bpe_50k.json")
     docs = documents(spark, odd_rows())
