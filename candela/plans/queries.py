@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.operators import indicators as ind
-from candela.operators import quality, reports, screener as scr, signals as sig
+from candela.operators import history, quality, reports, screener as scr, signals as sig, volume_flow
+from candela.operators.directional import directional_movement as add_directional_movement
 from candela.operators.exponential import EMA_COLUMNS, MACD_COLUMNS, add_exponential_averages
 from candela.operators.relative import add_relative_strength, attach_benchmark
 from candela.operators.relative import sector_index as build_sector_index
@@ -22,7 +23,7 @@ from candela.schemas import SIGNAL_COLUMNS, SNAPSHOT_COLUMNS
 from candela.sources import config, vendor
 from candela.sources.prices import conform_prices, distinct_bars
 from candela.sources.screener import screener_scan as scan_screener
-from candela.sources.tables import read_optional_table, read_table
+from candela.sources.tables import new_table_folder, read_optional_table, read_table
 
 KEY = ["Ticker", "Date"]
 
@@ -201,6 +202,43 @@ def average_range(spark: SparkSession, root: str) -> DataFrame:
     return ind.add_average_range(_bars(spark, root)).select(*KEY, "ATR14")
 
 
+def on_balance_volume(spark: SparkSession, root: str) -> DataFrame:
+    """The running on-balance volume, which the daily table leaves empty."""
+    return volume_flow.on_balance_volume(_bars(spark, root))
+
+
+def chaikin_money_flow(spark: SparkSession, root: str) -> DataFrame:
+    """The 20-bar money flow, which the daily table leaves empty."""
+    return volume_flow.chaikin_money_flow(_bars(spark, root))
+
+
+def directional_movement(spark: SparkSession, root: str) -> DataFrame:
+    """The 14-bar directional indicators and their index, which the daily table leaves empty."""
+    return add_directional_movement(_bars(spark, root))
+
+
+# ---- history ------------------------------------------------------------------------------
+
+def weekly_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The daily bars condensed to weekly ones."""
+    return history.weekly_bars(_bars(spark, root))
+
+
+def max_drawdown(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's deepest fall from a previous high, with its dates."""
+    return history.max_drawdown(_bars(spark, root))
+
+
+def price_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Stored bars that the landed vendor quotes would add or revise."""
+    return history.price_revisions(_bars(spark, root), vendor_bar_ingest(spark, root))
+
+
+def signal_backtest(spark: SparkSession, root: str, horizons: tuple[int, ...] = (5, 20)) -> DataFrame:
+    """How shares did after BUY, WATCH and AVOID decisions."""
+    return history.signal_backtest(_daily(spark, root, [*KEY, "Close", "Bench_Close", "Buy_Signal"]), horizons)
+
+
 # ---- relative strength --------------------------------------------------------------------
 
 def benchmark_relative_strength(spark: SparkSession, root: str, symbol: str = DEFAULT_BENCHMARK) -> DataFrame:
@@ -370,24 +408,37 @@ def screener_report(spark: SparkSession, root: str) -> DataFrame:
     return scr.screener_report(_scan(spark, root))
 
 
+# ---- scheduled run ------------------------------------------------------------------------
+
+def scheduled_daily_run(spark: SparkSession, root: str, code: str = "000951", name: str = "MKT300") -> DataFrame:
+    """The whole daily job from landed vendor files; writes its tables to a fresh shared folder, returns the snapshot."""
+    from candela.plans.scheduled import run_from_landed_files
+    from candela.sources import sinks
+
+    tables = {t: read_table(spark, root, t) for t in ("vendor_bars", "universe", "index_quotes", "sector_map")}
+    out = new_table_folder(spark, "daily-run")
+    run_from_landed_files(spark, **tables, out_root=out, code=code, name=name)
+    return sinks.read_versioned(spark, f"{out}/snapshot").select(*SNAPSHOT_COLUMNS)
+
+
 # ---- streaming ----------------------------------------------------------------------------
 
 def streaming_bar_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed vendor files of ``root`` into a fresh bar table; return the final table."""
-    from candela.streaming.bar_ingest import BarIngestStream, landed_files, landed_stream, streaming_root
+    from candela.streaming.bar_ingest import BarIngestStream, landed_files, landed_stream
 
-    job = BarIngestStream(streaming_root(spark, "bar-ingest"))
+    job = BarIngestStream(new_table_folder(spark, "bar-ingest"))
     job.run(landed_stream(spark, landed_files(root))).awaitTermination()
     return job.bars(spark, read_table(spark, root, "universe"))
 
 
 def streaming_signal_update(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed vendor files of ``root``, keeping a snapshot per ticker; return the final snapshot."""
-    from candela.streaming.bar_ingest import landed_files, landed_stream, streaming_root
+    from candela.streaming.bar_ingest import landed_files, landed_stream
     from candela.streaming.signal_update import SignalUpdateStream
 
     job = SignalUpdateStream(
-        streaming_root(spark, "signal-update"),
+        new_table_folder(spark, "signal-update"),
         read_table(spark, root, "universe"),
         read_optional_table(spark, root, "index_levels"),
         read_optional_table(spark, root, "sector_map"),

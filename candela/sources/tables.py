@@ -7,9 +7,13 @@ the explicit-schema readers of the other source modules.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from candela.session import ensure_checkpoint_dir
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -28,3 +32,8 @@ def read_optional_table(spark: SparkSession, root: str, name: str) -> DataFrame
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None
         raise
+
+
+def new_table_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a run's tables under the session's shared checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -16,7 +16,6 @@ restarted run loses and doubles nothing.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,6 @@ from pyspark.sql import functions as F
 from candela.functions.parsing import date_bound, iso_date, plain_number
 from candela.plans.sizing import join_small
 from candela.schemas import BAR_COLUMNS, VENDOR_SCHEMA
-from candela.session import ensure_checkpoint_dir
 from candela.sources import sinks
 from candela.sources.config import vendor_codes
 from candela.sources.vendor import DEFAULT_START, VENDOR_FIELDS
@@ -113,9 +111,3 @@ class BarIngestStream:
         if landings is None:
             return None
         return bars_from_landings(latest_landings(landings), sinks.read_batches(spark, self.quarantine), universe, start, end)
-
-
-def streaming_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a run's tables under the session's shared checkpoint folder."""
-    base = ensure_checkpoint_dir(spark)
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
