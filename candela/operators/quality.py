@@ -52,19 +52,22 @@ def index_coverage_gaps(prices: DataFrame, index_levels: DataFrame) -> DataFrame
     )
 
 
-def stale_tickers(bars: DataFrame) -> DataFrame:
-    """Tickers whose latest bar is older than the newest trading day of the bar table.
+def stale_tickers(bars: DataFrame, listed: DataFrame) -> DataFrame:
+    """Listed tickers whose latest bar is older than the newest trading day of the bar table, or that have no bar.
 
     Trading days are the distinct Dates of the table, ranked newest first (one
     ordered list of calendar days, bounded by the trading calendar); a ticker's
     lag is the rank of its latest Date minus one, found by an equi-join on that
-    Date, so tickers are never paired with days.
+    Date, so tickers are never paired with days. A ticker without bars has missed
+    every trading day and has a null last_date.
     """
     days = bars.where(F.col("Date").isNotNull()).select("Date").distinct()
     ranked = days.select("Date", (F.row_number().over(Window.orderBy(F.col("Date").desc())) - 1).alias("missing_days"))
     newest = days.select(F.max("Date")).scalar()
     latest = bars.where(F.col("Ticker").isNotNull()).groupBy("Ticker").agg(F.max("Date").alias("Date"))
-    out = latest.join(ranked, "Date").where(F.col("missing_days") > 0)
+    missed = F.coalesce("missing_days", days.select(F.count("*")).scalar())
+    out = listed.select("Ticker").distinct().join(latest.join(ranked, "Date"), "Ticker", "left")
+    out = out.withColumn("missing_days", missed).where(F.col("missing_days") > 0)
     return out.select(
         "Ticker", F.col("Date").alias("last_date"), newest.alias("feed_last_date"),
         F.col("missing_days").cast("int").alias("missing_days"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.schemas import BAR_COLUMNS
+from candela.session import ensure_checkpoint_dir
 from candela.sources import sinks, vendor
 
 KEY = ["Ticker", "Date"]
@@ -38,7 +39,9 @@ def run_vendor_ingest(spark: SparkSession, quotes: DataFrame, universe: DataFram
 
     Fails when no ticker yields a bar. Returns the snapshot numbers written.
     """
-    bars = vendor.ingest_vendor_bars(quotes, universe, start, end)
+    # Checkpointed, so that looking for a first row and writing do not compute the ingest twice.
+    ensure_checkpoint_dir(spark)
+    bars = vendor.ingest_vendor_bars(quotes, universe, start, end).checkpoint()
     if bars.isEmpty():
         raise RuntimeError("ingest produced no bars for any listed ticker")
     bars_version = sinks.write_versioned(bars, bars_root)
@@ -54,13 +57,15 @@ def run_index_ingest(quotes: DataFrame, code: str, name: str, series_root: str,
     return sinks.write_versioned(vendor.ingest_index_series(quotes, code, name, start, end), series_root)
 
 
-def run_price_upsert(spark: SparkSession, panel_root: str, incoming: DataFrame) -> int:
+def run_price_upsert(spark: SparkSession, panel_root: str, incoming: DataFrame, first: DataFrame | None = None) -> int:
     """Merge incoming bars into the current panel snapshot and commit the result as the next one.
 
+    Where ``panel_root`` has no snapshot yet, the bars of ``first`` stand for it.
     The incoming keys are validated first; an interrupted run leaves the old
     snapshot current.
     """
     require_unique(incoming, KEY, "incoming bars")
     current = sinks.read_versioned(spark, panel_root)
+    current = first if current is None else current
     merged = incoming.select(*BAR_COLUMNS) if current is None else merge_bars(current, incoming)
     return sinks.write_versioned(merged, panel_root)

@@ -18,9 +18,10 @@ from candela.operators.exponential import EMA_COLUMNS, MACD_COLUMNS, add_exponen
 from candela.operators.relative import add_relative_strength, attach_benchmark
 from candela.operators.relative import sector_index as build_sector_index
 from candela.operators.snapshot import watchlist
+from candela.plans import ingest
 from candela.plans.daily import DAILY_COLUMNS, DEFAULT_BENCHMARK, daily_metrics, daily_template, with_comparison_series
 from candela.schemas import SIGNAL_COLUMNS, SNAPSHOT_COLUMNS
-from candela.sources import config, vendor
+from candela.sources import config, sinks, vendor
 from candela.sources.prices import conform_prices, distinct_bars
 from candela.sources.screener import screener_scan as scan_screener
 from candela.sources.tables import new_table_folder, read_optional_table, read_table
@@ -98,8 +99,8 @@ def index_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stale_tickers(spark: SparkSession, root: str) -> DataFrame:
-    """Listed tickers whose latest ingested bar lags the newest trading day of the vendor feed."""
-    return quality.stale_tickers(vendor_bar_ingest(spark, root))
+    """Listed tickers whose latest ingested bar lags the newest trading day of the vendor feed, or that have none."""
+    return quality.stale_tickers(vendor_bar_ingest(spark, root), config.vendor_codes(read_table(spark, root, "universe")).where("code is not null"))
 
 
 # ---- ingest -------------------------------------------------------------------------------
@@ -120,8 +121,14 @@ def vendor_bar_normalize(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vendor_bar_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Canonical daily bars of every listed ticker from the landed vendor quotes."""
-    return vendor.ingest_vendor_bars(read_table(spark, root, "vendor_bars"), read_table(spark, root, "universe"))
+    """Canonical daily bars of every listed ticker: written from the landed vendor quotes to a fresh table and read back.
+
+    Rejected tickers are written beside them with the reason; fails when no ticker yields a bar.
+    """
+    out = new_table_folder(spark, "bar-ingest")
+    quotes, universe = read_table(spark, root, "vendor_bars"), read_table(spark, root, "universe")
+    ingest.run_vendor_ingest(spark, quotes, universe, f"{out}/bars", f"{out}/rejects")
+    return sinks.read_versioned(spark, f"{out}/bars")
 
 
 def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -130,16 +137,17 @@ def ingest_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def index_series_ingest(spark: SparkSession, root: str, code: str = "399952", name: str = "MKT500") -> DataFrame:
-    """A labelled daily close series from the landed index quotes."""
-    return vendor.ingest_index_series(read_table(spark, root, "index_quotes"), code, name)
+    """A labelled daily close series: written from the landed index quotes to a fresh table and read back."""
+    out = new_table_folder(spark, "index-ingest")
+    ingest.run_index_ingest(read_table(spark, root, "index_quotes"), code, name, out)
+    return sinks.read_versioned(spark, out)
 
 
 def price_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The stored panel with the freshly ingested vendor bars merged in by (Ticker, Date)."""
-    from candela.plans.ingest import merge_bars
-
-    incoming = vendor_bar_ingest(spark, root)
-    return merge_bars(_bars(spark, root), incoming)
+    """The stored panel with the freshly ingested vendor bars merged in by (Ticker, Date), as a new table."""
+    out = new_table_folder(spark, "panel")
+    ingest.run_price_upsert(spark, out, vendor_bar_ingest(spark, root), first=_bars(spark, root))
+    return sinks.read_versioned(spark, out)
 
 
 # ---- indicators ---------------------------------------------------------------------------
@@ -413,7 +421,6 @@ def screener_report(spark: SparkSession, root: str) -> DataFrame:
 def scheduled_daily_run(spark: SparkSession, root: str, code: str = "000951", name: str = "MKT300") -> DataFrame:
     """The whole daily job from landed vendor files; writes its tables to a fresh shared folder, returns the snapshot."""
     from candela.plans.scheduled import run_from_landed_files
-    from candela.sources import sinks
 
     tables = {t: read_table(spark, root, t) for t in ("vendor_bars", "universe", "index_quotes", "sector_map")}
     out = new_table_folder(spark, "daily-run")

@@ -1,4 +1,4 @@
--- Listed tickers whose latest ingested bar lags the newest trading day of the feed, with the number of days missed.
+-- Listed tickers whose latest ingested bar lags the newest trading day of the feed, or that have no bar, with the number of days missed.
 WITH listed AS (
   SELECT DISTINCT Ticker, split_part(Ticker, '.', 1) AS code FROM universe
   WHERE Ticker IS NOT NULL AND (suffix(Ticker, '.SH') OR suffix(Ticker, '.SZ'))
@@ -17,7 +17,7 @@ bars AS (
 b AS (SELECT * FROM bars WHERE Date BETWEEN DATE '2019-01-01' AND current_date),
 latest AS (SELECT Ticker, max(Date) AS last_date FROM b GROUP BY Ticker),
 newest AS (SELECT max(Date) AS feed_last_date FROM b)
-SELECT l.Ticker, l.last_date, n.feed_last_date,
-  (SELECT count(DISTINCT Date) FROM b WHERE b.Date > l.last_date)::INTEGER AS missing_days
-FROM latest l, newest n
-WHERE l.last_date < n.feed_last_date
+SELECT t.Ticker, l.last_date, n.feed_last_date,
+  (SELECT count(DISTINCT Date) FROM b WHERE l.last_date IS NULL OR b.Date > l.last_date)::INTEGER AS missing_days
+FROM (SELECT DISTINCT Ticker FROM listed) t LEFT JOIN latest l USING (Ticker), newest n
+WHERE l.last_date IS NULL OR l.last_date < n.feed_last_date

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from candela.plans import ingest
+from candela.plans import ingest, queries
 from candela.schemas import BAR_SCHEMA, INDEX_QUOTE_SCHEMA, UNIVERSE_SCHEMA, VENDOR_SCHEMA
 from candela.sources import config, sinks, vendor
 
@@ -117,3 +117,24 @@ def test_landed_csv_files_keep_all_text(spark, tmp_path):
     assert rows[0].code == "000001" and rows[0].open_px == "010.50" and rows[0].close_px == "--"
     typed = vendor.normalize_vendor_rows(vendor.read_landed_quotes(spark, str(tmp_path / "q.csv"), fmt="csv")).collect()[0]
     assert typed.Open == 10.5 and typed.Close is None and typed.Date == dt.date(2021, 3, 1)
+
+
+def test_ingest_job_writes_fails_without_bars_and_reports_silent_tickers(spark, tmp_path):
+    at = dt.datetime(2024, 1, 5)
+    landed = [(code, day, *["1.0"] * 10, at) for code, day in [("090001", "2024-01-02"), ("090001", "2024-01-03"), ("090002", "2024-01-02")]]
+
+    def folder(name, rows):
+        root = tmp_path / name
+        spark.createDataFrame(rows, VENDOR_SCHEMA).write.parquet(str(root / "vendor_bars.parquet"))
+        tickers = [(i, t, t, "x") for i, t in enumerate(["090001.SZ", "090002.SH", "090003.SZ", "0700.HK"])]
+        spark.createDataFrame(tickers, "line_no long, Ticker string, Name string, Sector string").write.parquet(str(root / "universe.parquet"))
+        return str(root)
+
+    root = folder("some", landed)
+    assert queries.vendor_bar_ingest(spark, root).count() == 3
+    newest = dt.date(2024, 1, 3)
+    assert sorted(map(tuple, queries.stale_tickers(spark, root).collect())) == [
+        ("090002.SH", dt.date(2024, 1, 2), newest, 1), ("090003.SZ", None, newest, 2),
+    ]
+    with pytest.raises(RuntimeError, match="no bars"):
+        queries.vendor_bar_ingest(spark, folder("none", [("099999", *landed[0][1:])]))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from candela.plans import queries
 from candela.plans.daily import daily_metrics
+from candela.sources.tables import read_table
+from candela.sources.vendor import ingest_vendor_bars
 from tests.bars import bar_rows, panel
 from tests.conftest import data_root
 
@@ -72,7 +74,7 @@ def test_appending_bars_changes_only_the_lagging_close_of_older_rows(spark):
 
 def test_ingest_pre_aggregates_landings_and_prunes_the_scan(spark):
     root = os.path.join(data_root(), "sf0.01")
-    plan = _plan(queries.vendor_bar_ingest(spark, root))
+    plan = _plan(ingest_vendor_bars(read_table(spark, root, "vendor_bars"), read_table(spark, root, "universe")))
     # Repeated landings of a hot code collapse before the shuffle.
     assert "partial_max(" in plan
     # The vendor extras are never read.
