@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from candela.llm.shared import text_slices
 #: Unicode white space, as the tokenizers' patterns read it.
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+WORD = re.compile(f"[^{WHITE}]+")
 
 #: Runs without a split that are longer than this many bytes are encoded as a tree.
 LEAF = 512
@@ -52,13 +54,16 @@ class Encoder:
         self.marks = re.compile("|".join(f"({re.escape(x)})" for x in self.added) or r"(?!)")
         # A marked word end makes the last token of a run depend on where the run ends, so such runs stay whole.
         self.splits = not getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        # Where white space gives no ids, pieces go without it; more of them are then equal.
+        blank = self.tokenizer.encode(" \n", add_special_tokens=False).ids or self.splits
+        self.piece = PIECE if blank else WORD
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        pieces = [PIECE.findall(t) for t in texts]
+        pieces = [self.piece.findall(t) for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        found = {p for ps in pieces for p in ps}.difference(self.known)
+        found = set(chain.from_iterable(pieces)).difference(self.known)
         short = [p for p in found if len(p) <= self.leaf]
         ids = dict(zip(short, self.encode_short(short)))
         ids |= {p: np.array(self.encode_long(p), "<u4").tobytes() for p in found if len(p) > self.leaf}
