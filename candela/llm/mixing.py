@@ -20,8 +20,8 @@ from candela.llm.shared import cut_lineage, text_slices
 
 #: Topics are fitted on the documents with the smallest hashed doc_id.
 TOPIC_SAMPLE, TOPICS, WORD_BUCKETS = 1_000, 8, 1_024
-#: Values of a dimension beyond the largest so many are mixed as one.
-LISTED_VALUES = 500
+#: So many cells are raked in memory; larger tables of cells stay in Spark.
+LOCAL_CELLS = 100_000
 DIMENSIONS = ["source", "lang", "topic"]
 SEED = 11
 
@@ -90,26 +90,52 @@ def rake(cells: pd.DataFrame, targets: dict[str, dict[str, float]], total: float
     return weights
 
 
-def calibrated(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, share: float = 0.5) -> DataFrame:
+def rake_table(cells: DataFrame, targets: dict[str, dict[str, float]] | None, share: float, rounds: int = 200) -> DataFrame:
+    """``rake`` for a table of cells too large for one machine: adds the column weight. No targets mean square roots."""
+    spark, every = cells.sparkSession, float(cells.agg(F.sum("tokens")).first()[0] or 0)
+    total, wanted = share * every, {}
+    for dimension in targets or DIMENSIONS:
+        if targets:
+            shares = spark.createDataFrame(list(targets[dimension].items()), f"{dimension} string, share double")
+        else:
+            roots = cells.groupBy(dimension).agg(F.sqrt(F.sum("tokens")).alias("share"))
+            shares = roots.withColumn("share", F.col("share") / (roots.agg(F.sum("share")).first()[0] or 1.0))
+        wanted[dimension] = cut_lineage(shares)
+    state = cells.withColumn("weight", F.col("tokens") * (total / max(every, 1)))
+    for _ in range(rounds):
+        state = state.withColumn("before", F.col("weight"))
+        for dimension, shares in wanted.items():
+            now = state.groupBy(dimension).agg(F.sum("weight").alias("now")).join(shares, dimension, "left")
+            factor = F.coalesce("share", F.lit(0.0)) * total / F.when(F.col("now") > 0, F.col("now")).otherwise(1.0)
+            scaled = state.join(now.select(dimension, factor.alias("factor")), dimension)
+            state = cut_lineage(scaled.select(*cells.columns, F.least(F.col("tokens").cast("double"), F.col("weight") * F.col("factor")).alias("weight"), "before"))
+        moved = state.agg(F.max(F.abs(F.col("weight") - F.col("before")))).first()[0] or 0
+        state = state.drop("before")
+        if moved <= 1e-9 * total:
+            break
+    return state
+
+
+def calibrated(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, share: float = 0.5, local_cells: int = LOCAL_CELLS) -> DataFrame:
     """Each document's cell and draw: doc_id, source, lang, topic, n_tokens, probability, selected.
 
     ``share`` of all tokens is drawn. ``targets`` holds the wanted shares by dimension and value; by default they lie
-    halfway between natural and equal ones (square roots). Values beyond the largest LISTED_VALUES of a dimension are
-    mixed as one, named "(other)". Null source and lang count as empty; documents without words are always kept; rows
-    that share a doc_id and cell stay or go together.
+    halfway between natural and equal ones (square roots). Null source and lang count as empty; documents without words
+    are always kept; rows that share a doc_id and cell stay or go together. More than ``local_cells`` cells are raked in
+    Spark, with the same result.
     """
     rows = cut_lineage(with_topics(docs))
-    for dimension in ("source", "lang"):
-        sizes = rows.groupBy(dimension).agg(F.sum("n_tokens").alias("n")).orderBy(F.desc("n"), dimension).limit(LISTED_VALUES + 1).collect()
-        if len(sizes) > LISTED_VALUES:
-            rows = rows.withColumn(dimension, F.when(F.col(dimension).isin([r[0] for r in sizes[:-1]]), F.col(dimension)).otherwise("(other)"))
-    cells = rows.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")).toPandas()
-    targets = targets or {d: tempered(cells.groupby(d).tokens.sum(), 0.5) for d in DIMENSIONS}
-    weights = rake(cells, targets, share * float(cells.tokens.sum()))
-    cells["probability"] = (weights / cells.tokens.where(cells.tokens > 0, 1)).where(cells.tokens > 0, 1.0).astype(float)
-    rates = docs.sparkSession.createDataFrame([tuple(r) for r in cells[[*DIMENSIONS, "probability"]].itertuples(index=False)], "source string, lang string, topic string, probability double")
+    table = cut_lineage(rows.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")))
+    if table.count() > local_cells:
+        rates = rake_table(table, targets, share)
+    else:
+        cells = table.toPandas()
+        targets = targets or {d: tempered(cells.groupby(d).tokens.sum(), 0.5) for d in DIMENSIONS}
+        cells["weight"] = rake(cells, targets, share * float(cells.tokens.sum())).astype(float)
+        rates = F.broadcast(docs.sparkSession.createDataFrame(list(cells.itertuples(index=False, name=None)), "source string, lang string, topic string, tokens long, weight double"))
+    rates = rates.select(*DIMENSIONS, F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(1.0).alias("probability"))
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(SEED), "doc_id"), 12) / float(1 << 52)
-    return rows.join(F.broadcast(rates), DIMENSIONS).withColumn("selected", (uniform < F.col("probability")) | (F.col("n_tokens") == 0)).select("doc_id", *DIMENSIONS, "n_tokens", "probability", "selected")
+    return rows.join(rates, DIMENSIONS).withColumn("selected", (uniform < F.col("probability")) | (F.col("n_tokens") == 0)).select("doc_id", *DIMENSIONS, "n_tokens", "probability", "selected")
 
 
 def draw_mixture(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, share: float = 0.5) -> DataFrame:
