@@ -38,7 +38,7 @@ PLACE = np.uint64((1 << 24) - 1)
 
 def segments(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """The segments of a text: anchor hash, start, distance from start to anchor, number of windows."""
-    for first in range(0, max(0, len(text) - length + 1), STRETCH - length):
+    for first in range(0, max(0, len(text) - length + 1), STRETCH - length + 1):
         part = text[first : first + STRETCH]
         if len(part) < length:
             return

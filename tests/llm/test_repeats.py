@@ -1,6 +1,7 @@
 from collections import Counter
 
-from candela.llm.repeats import remove_repeats, repeated_ranges
+from candela.llm import repeats
+from candela.llm.repeats import remove_repeats, repeated_ranges, segments
 from tests.llm.corpus import documents, odd_rows, prose
 
 
@@ -44,5 +45,13 @@ def test_crowded_anchors_give_the_same_ranges(spark):
     assert covered(5) == covered(10**6)
 
 
+def test_stretches_of_a_long_text_share_no_window(monkeypatch):
+    monkeypatch.setattr(repeats, "STRETCH", 500)
+    for size in (199, 200, 499, 500, 501, 801, 802, 2000):
+        text = prose(40, 500).encode()[:size]
+        windows = [s + k for _, start, _, count in segments(text, 200) for s, n in zip(start, count) for k in range(n)]
+        assert windows == list(range(size - 199))
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
