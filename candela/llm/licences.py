@@ -1,8 +1,8 @@
 """Licence scan: notices matched to templates, then inherited down the directory tree.
 
 Each line of a text, alone and with the line after it, is compared with known notices by the cosine of their sparse
-TF-IDF vectors; document frequencies come from the whole corpus. A file without a notice of its own takes the licence
-of the nearest directory above it that holds a licence file.
+TF-IDF vectors; document frequencies of all words come from the whole corpus. A file without a notice of its own takes
+the licence of the nearest directory above it that holds a licence file.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candela.llm.shared import cut_lineage, text_slices, whole_text
+from candela.llm.shared import cut_lineage, new_shared_folder, text_slices, whole_text
 
 #: Licence identifiers and the notices that state them.
 NOTICES = [
@@ -35,6 +36,8 @@ NOTICES = [
 ]
 LEAST_COSINE = 0.8
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)([.-].*)?$"
+#: A task passes its word counts on when it holds so many different words.
+HELD_WORDS = 500_000
 WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 
 
@@ -42,55 +45,86 @@ def words(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
-def document_frequencies(docs: DataFrame, terms: set[str]) -> tuple[int, dict[str, int]]:
-    """The number of documents, and of those that hold each term."""
+def document_frequencies(docs: DataFrame) -> DataFrame:
+    """The number of documents that hold each term; the empty term stands for all documents."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: Counter[str] = Counter()
+
+        def counts() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(list(held), pa.string()), pa.array(list(held.values()), pa.int64())], ["term", "n"])
+
         for batch in batches:
             for _, texts in text_slices(batch):
                 for text in texts:
-                    held.update(terms.intersection(words(text)))
+                    held.update(set(words(text)))
                 held[""] += len(texts)
-        yield pa.RecordBatch.from_arrays([pa.array(list(held), pa.string()), pa.array(list(held.values()), pa.int64())], ["term", "n"])
+                if len(held) > HELD_WORDS:
+                    yield counts()
+                    held.clear()
+        yield counts()
 
-    found = {r[0]: r[1] for r in docs.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n")).collect()}
-    return found.pop("", 0), found
+    path = new_shared_folder(docs.sparkSession, "document-frequencies")
+    docs.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n")).write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 class Matcher:
-    def __init__(self, notices: list[tuple[str, str]], size: int, held: dict[str, int]):
-        self.rarest = math.log(size + 1) + 1
-        self.idf = {t: math.log((size + 1) / (held.get(t, 0) + 1)) + 1 for _, n in notices for t in words(n)}
-        self.notices = [(name, self.vector(words(notice))) for name, notice in notices]
-        self.telling = set().union(*(self.needed(v) for _, v in self.notices))
+    """Compares passages with notices as far as the notices' own words allow.
 
-    @staticmethod
-    def needed(notice: dict[str, float]) -> set[str]:
+    The other words of a passage only add to its length, so they don't change which notice is nearest.
+    """
+
+    def __init__(self, notices: list[tuple[str, str]], size: int, held: dict[str, int]):
+        self.names = [name for name, _ in notices]
+        counts = [Counter(words(notice)) for _, notice in notices]
+        self.idf = {t: math.log((size + 1) / (held.get(t, 0) + 1)) + 1 for c in counts for t in c}
+        self.place = {t: i for i, t in enumerate(self.idf)}
+        self.notices = np.array([[c[t] * w for t, w in self.idf.items()] for c in counts])
+        self.notices /= np.linalg.norm(self.notices, axis=1, keepdims=True)
+        self.telling = set().union(*map(self.needed, self.notices))
+
+    def needed(self, notice: np.ndarray) -> set[str]:
         """The heaviest terms of a notice; without one of them a passage can't reach LEAST_COSINE."""
-        terms, rest = sorted(notice, key=notice.get), 0.0
-        while terms and rest + notice[terms[0]] ** 2 < LEAST_COSINE**2:
-            rest += notice[terms.pop(0)] ** 2
-        return set(terms)
-
-    def vector(self, terms: list[str]) -> dict[str, float]:
-        weights = {t: n * self.idf.get(t, self.rarest) for t, n in Counter(terms).items()}
-        norm = math.sqrt(sum(w * w for w in weights.values())) or 1.0
-        return {t: w / norm for t, w in weights.items()}
-
-    def best(self, text: str) -> tuple[str | None, float]:
-        """The licence with the nearest notice, the first of equally near ones, and its cosine, if near enough."""
-        lines, best = [words(line) for line in text.split("\n")], (None, 0.0)
-        for line, after in zip(lines, [*lines[1:], []]):
-            for passage in (line, line + after):
-                if self.telling.isdisjoint(passage):
-                    continue
-                own = self.vector(passage)
-                for name, notice in self.notices:
-                    cosine = sum(w * own.get(t, 0.0) for t, w in notice.items())
-                    if cosine >= LEAST_COSINE and cosine > best[1] + 1e-12:
-                        best = name, cosine
-        return best
+        terms = list(self.idf)
+        order = np.argsort(notice, kind="stable")
+        return {terms[i] for i in order[np.cumsum(notice[order] ** 2) >= LEAST_COSINE**2]}
+
+    def nearest(self, passage: list[str]) -> tuple[str, float, float, dict[str, int]] | None:
+        """The nearest notice's licence, its product with the passage, the squared length of the passage's known words,
+        and its other words; None if the passage is too far from all notices even if those words are in all documents."""
+        if self.telling.isdisjoint(passage):
+            return None
+        counts = Counter(passage)
+        known = [t for t in counts if t in self.idf]
+        weights = np.array([counts[t] * self.idf[t] for t in known])
+        products = self.notices[:, [self.place[t] for t in known]] @ weights
+        first, length = int(np.argmax(products >= products.max() * (1 - 1e-12))), float(weights @ weights)
+        others = {t: n for t, n in counts.items() if t not in self.idf}
+        if products[first] < LEAST_COSINE * math.sqrt(length + sum(n * n for n in others.values())):
+            return None
+        return self.names[first], float(products[first]), length, others
+
+    def best(self, text: str) -> tuple[str | None, float, list[dict]]:
+        """The nearest licence and its cosine among passages of known words, and the passages that may be nearer."""
+        best, waiting = (None, 0.0), []
+        for passage in passages(text):
+            if found := self.nearest(passage):
+                name, product, length, others = found
+                if others:
+                    waiting.append({"name": name, "product": product, "length": length, "others": list(others.items())})
+                elif product / math.sqrt(length) > best[1] + 1e-12:
+                    best = name, product / math.sqrt(length)
+        return *best, [w for w in waiting if w["product"] > best[1] * math.sqrt(w["length"] + sum(n * n for _, n in w["others"]))]
+
+
+def passages(text: str) -> Iterator[list[str]]:
+    """The words of each line, alone and with the line after it."""
+    lines = [words(line) for line in text.split("\n")]
+    for line, after in zip(lines, [*lines[1:], []]):
+        yield line
+        if after:
+            yield line + after
 
 
 def folder(path: Column) -> Column:
@@ -106,17 +140,32 @@ def scan_licences(files: DataFrame, notices: list[tuple[str, str]] = NOTICES) ->
     several there the nearest notice counts, then the first path. ``declared_in`` is the directory it came from, null
     for the file's own. A null text counts as empty; a null path lies in no directory. Repeated rows are scanned each.
     """
-    size, held = document_frequencies(files, {t for _, n in notices for t in words(n)})
+    frequencies = document_frequencies(files)
+    terms = files.sparkSession.createDataFrame([(t,) for t in {"", *(t for _, n in notices for t in words(n))}], "term string")
+    held = {r[0]: r[1] for r in frequencies.join(F.broadcast(terms), "term").select("term", "n").collect()}
+    size = held.pop("", 0)
 
     def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(notices, size, held)
+        kind = pa.list_(pa.struct([("name", pa.string()), ("product", pa.float64()), ("length", pa.float64()), ("others", pa.map_(pa.string(), pa.int64()))]))
         for batch in batches:
             for rows, texts in text_slices(batch):
-                found = [matcher.best(t) for t in texts]
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("path"), pa.array([n for n, _ in found], pa.string()), pa.array([c for _, c in found], pa.float64())], ["doc_id", "path", "own", "cosine"])
+                own, cosine, waiting = zip(*map(matcher.best, texts))
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("path"), pa.array(own, pa.string()), pa.array(cosine, pa.float64()), pa.array(waiting, kind)], ["doc_id", "path", "own", "cosine", "waiting"])
 
     rows = files.select(F.col("doc_id").cast("bigint").alias("doc_id"), "path", whole_text().alias("text"))
-    scanned = cut_lineage(rows.mapInArrow(match, "doc_id long, path string, own string, cosine double").withColumn("folder", folder(F.col("path"))))
+    matched = rows.mapInArrow(match, "doc_id long, path string, own string, cosine double, waiting array<struct<name string, product double, length double, others map<string,long>>>")
+    matched = cut_lineage(matched.withColumn("row", F.monotonically_increasing_id()))
+
+    # Passages with words outside the notices get their cosine once those words' frequencies are joined.
+    waiting = matched.select("row", F.posexplode("waiting").alias("nth", "at")).select("row", "nth", "at.name", "at.product", "at.length", F.explode("at.others").alias("term", "times"))
+    weight = F.col("times") * (F.log((size + 1) / (F.col("n") + 1)) + 1)
+    lengths = waiting.join(frequencies, "term").groupBy("row", "nth", "name", "product", "length").agg(F.sum(weight * weight).alias("more"))
+    nearer = lengths.select("row", "nth", "name", (F.col("product") / F.sqrt(F.col("length") + F.col("more"))).alias("near")).where(F.col("near") >= LEAST_COSINE)
+    nearer = nearer.groupBy("row").agg(F.min(F.struct(-F.col("near"), "nth", "name", "near")).alias("first")).select("row", "first.name", "first.near")
+    better = F.coalesce(F.col("near") > F.col("cosine"), F.lit(False))
+    scanned = matched.join(nearer, "row", "left").select("doc_id", "path", F.when(better, F.col("name")).otherwise(F.col("own")).alias("own"), F.when(better, F.col("near")).otherwise(F.col("cosine")).alias("cosine"))
+    scanned = cut_lineage(scanned.withColumn("folder", folder(F.col("path"))))
 
     declared = scanned.where(F.col("own").isNotNull() & F.regexp_extract("path", "[^/]*$", 0).rlike(LICENCE_FILE))
     declared = declared.groupBy(F.col("folder").alias("above")).agg(F.min(F.struct(-F.col("cosine"), "path", "own")).alias("first")).select("above", F.col("first.own").alias("inherited"))

@@ -20,5 +20,13 @@ def test_nearest_directory_gives_the_licence(spark):
     }
 
 
+def test_common_words_beside_a_notice_weigh_little(spark):
+    rows = [(k, f"{k}.txt", prose(k, 20) + (" this project" if k % 10 == 0 else "")) for k in range(3000)]
+    rows += [(5000, "a.txt", "This project is released under the MIT License."), (5001, "b.txt", "Six quokkas swam past Zanzibar: released under the MIT License.")]
+    found = scan_licences(spark.createDataFrame(rows, "doc_id long, path string, text string")).where("own is not null").collect()
+    assert [(r.doc_id, r.own) for r in found] == [(5000, "MIT")]
+    assert found[0].cosine > 0.85
+
+
 def test_empty_table(spark):
     assert scan_licences(spark.createDataFrame([], "doc_id long, path string, text string")).count() == 0
