@@ -31,26 +31,19 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``, if any."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or None
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a private one only when none is set.
+    """The session's checkpoint folder, the same one however often it is asked for.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is; a
-    fresh local folder is made only for local sessions that have no setting.
+    A session without one gets a folder below ``spark.checkpoint.dir``, which names a folder that all machines of a
+    cluster share. Only a local session may leave that unset; it gets a fresh local folder.
     """
-    existing = checkpoint_dir(spark)
-    if existing:
-        spark.sparkContext.setCheckpointDir(existing)
-        return existing
-    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-    folder = tempfile.mkdtemp(prefix="candela-ckpt-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = context.getConf().get("spark.checkpoint.dir")
+        if not folder:
+            if not context.master.startswith("local[") and context.master != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+            folder = tempfile.mkdtemp(prefix="candela-ckpt-")
+        # Spark makes a new folder below this one at every call, so it must be made once only.
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
