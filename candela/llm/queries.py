@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.llm.bpe import decode_documents, encode_documents
 from candela.llm.exact_dedup import mark_exact_copies
+from candela.llm.lexical_search import rank_documents
 from candela.llm.mixing import calibrated
 from candela.llm.quality import draw_by_importance
 from candela.llm.repeats import remove_repeats
@@ -84,3 +84,8 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     content = tokenizer_file("byte_bpe_50k.json")
     decoded = decode_documents(encode_documents(table(spark, folder, "documents").select("doc_id", "text"), content), content)
     return decoded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def lexical_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best, word by word."""
+    return rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), 10)

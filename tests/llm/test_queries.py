@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from candela.llm import queries
 from candela.llm.shared import tokenizer_file
+from tests.llm.test_lexical_search import best_documents
 from tests.llm.test_secrets import expected as expected_secrets
 
 
@@ -106,6 +107,11 @@ def test_bpe_round_trip(spark, folder, texts):
     assert sorted(map(tuple, queries.bpe_round_trip(spark, folder).collect())) == sorted(want)
 
 
+def test_lexical_ranking(spark, folder, texts):
+    items = [(r.item_id, r.text) for r in spark.read.parquet(f"{folder}/benchmark.parquet").collect()]
+    assert sorted(map(tuple, queries.lexical_ranking(spark, folder).collect())) == sorted(best_documents(texts, items))
+
+
 def test_every_document_is_judged(spark, folder, texts):
     assert queries.source_mixture(spark, folder).count() == len(texts)
     assert queries.quality_draw(spark, folder).count() == len(texts)
