@@ -9,6 +9,7 @@ from candela.llm.bpe import decode_documents, encode_documents
 from candela.llm.exact_dedup import mark_exact_copies
 from candela.llm.lexical_search import rank_documents
 from candela.llm.mixing import calibrated
+from candela.llm.personal_data import KINDS, find_personal_data
 from candela.llm.quality import draw_by_importance
 from candela.llm.repeats import remove_repeats
 from candela.llm.secrets import NAMED, find_secrets
@@ -89,3 +90,17 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def lexical_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 documents that match each benchmark item best, word by word."""
     return rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), 10)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of each document: counts and places of known forms, and all places with those learned from contexts."""
+    found = find_personal_data(table(spark, folder, "documents"))
+    given = F.filter("found", lambda s: ~s["learned"])
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["begin"], s["end"])), ",")
+
+    def counted(kind):
+        return F.size(F.filter(given, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(counted, KINDS), F.sha2(joined(given), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))

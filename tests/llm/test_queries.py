@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from candela.llm import queries
 from candela.llm.shared import tokenizer_file
 from tests.llm.test_lexical_search import best_documents
+from tests.llm.test_personal_data import expected_forms
 from tests.llm.test_secrets import expected as expected_secrets
 
 
@@ -112,6 +113,15 @@ def test_lexical_ranking(spark, folder, texts):
     assert sorted(map(tuple, queries.lexical_ranking(spark, folder).collect())) == sorted(best_documents(texts, items))
 
 
+def test_personal_data(spark, folder, texts):
+    want = []
+    for doc_id, text in texts:
+        found = expected_forms(text)
+        counts = Counter(k for *_, k in found)
+        want.append((doc_id, counts["email"], counts["ip"], counts["card"], counts["phone"], digest(",".join(f"{k}:{a}:{b}" for a, b, k in found))))
+    assert sorted(tuple(r)[:6] for r in queries.personal_data(spark, folder).collect()) == sorted(want)
+
+
 def test_every_document_is_judged(spark, folder, texts):
     assert queries.source_mixture(spark, folder).count() == len(texts)
     assert queries.quality_draw(spark, folder).count() == len(texts)
