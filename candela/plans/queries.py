@@ -20,8 +20,8 @@ from candela.operators.relative import sector_index as build_sector_index
 from candela.operators.snapshot import watchlist
 from candela.plans import ingest
 from candela.plans.daily import DAILY_COLUMNS, DEFAULT_BENCHMARK, daily_metrics, daily_template, with_comparison_series
-from candela.schemas import SIGNAL_COLUMNS, SNAPSHOT_COLUMNS
-from candela.sources import config, sinks, vendor
+from candela.schemas import SIGNAL_COLUMNS, SNAPSHOT_COLUMNS, WATCHLIST_COLUMNS
+from candela.sources import config, csv_file, sinks, vendor
 from candela.sources.prices import conform_prices, distinct_bars
 from candela.sources.screener import screener_scan as scan_screener
 from candela.sources.tables import new_table_folder, read_optional_table, read_table
@@ -334,8 +334,17 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return _latest(spark, root, SNAPSHOT_COLUMNS)
 
 
+def watchlist_file(spark: SparkSession, root: str) -> DataFrame:
+    """The watchlist written as one CSV file for the import by hand, and read back: each record, its text and its fields."""
+    rows = watchlist(_latest(spark, root, SNAPSHOT_COLUMNS), read_table(spark, root, "universe"))
+    path = f"{new_table_folder(spark, 'watchlist')}/tickers.csv"
+    csv_file.write_csv_file(rows, path, "Ticker")
+    return csv_file.read_csv_file(spark, path, rows.schema)
+
+
 def watchlist_export(spark: SparkSession, root: str) -> DataFrame:
-    return watchlist(_latest(spark, root, SNAPSHOT_COLUMNS), read_table(spark, root, "universe"))
+    """The twenty columns of the written watchlist."""
+    return watchlist_file(spark, root).select(*WATCHLIST_COLUMNS)
 
 
 def top_radar_tickers(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
