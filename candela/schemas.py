@@ -53,29 +53,23 @@ SCREENER_SCHEMA = T.StructType(
 )
 
 # Indicator columns (37), in the order of the daily template.
-TREND_COLUMNS = [
+INDICATOR_COLUMNS = [
     "MA20", "MA50", "MA200", "EMA20", "EMA50", "EMA200", "BB_Middle", "BB_Upper", "BB_Lower", "BB_Width",
     "BB_PctB", "Ichimoku_Tenkan", "Ichimoku_Kijun", "Ichimoku_SenkouA", "Ichimoku_SenkouB", "Ichimoku_Chikou",
-]
-MOMENTUM_COLUMNS = [
     "MACD_Line", "MACD_Signal", "MACD_Hist", "RSI14", "Stoch_K", "Stoch_D", "ROC_20", "ADX", "DI_Plus", "DI_Minus",
-]
-RANGE_VOLUME_COLUMNS = [
     "ATR14", "HV20", "Gap_Pct", "VWAP", "OBV", "CMF_20", "AvgVol20", "VolumeRatio20", "Ret1D", "Ret5D", "Ret20D",
 ]
-INDICATOR_COLUMNS = TREND_COLUMNS + MOMENTUM_COLUMNS + RANGE_VOLUME_COLUMNS
 # Template columns that no formula fills; they stay null.
 PLACEHOLDER_COLUMNS = ["ADX", "DI_Plus", "DI_Minus", "OBV", "CMF_20"]
 
 RELATIVE_COLUMNS = ["RelToSector20D", "RelToBenchmark20D"]
 
-FLAG_COLUMNS = [
+# Signal columns (17), in the order of the daily template.
+SIGNAL_COLUMNS = [
     "GoldenCross_ShortOverLong", "DeathCross_ShortUnderLong", "BB_Breakout_Upper", "BB_Breakdown_Lower",
     "MACD_AboveZero", "MACD_BullCross", "MACD_BearCross", "RSI_BullRange", "RSI_BearRange", "RSI_Divergence_Flag",
-    "ATR_Breakout_Flag", "Vol_Expansion_Flag", "Radar_Pass", "Tech_Confirm",
+    "ATR_Breakout_Flag", "Vol_Expansion_Flag", "Radar_Pass", "Tech_Confirm", "Buy_Signal", "Signal_Light", "Radar_Score",
 ]
-DECISION_COLUMNS = ["Buy_Signal", "Signal_Light", "Radar_Score"]
-SIGNAL_COLUMNS = FLAG_COLUMNS + DECISION_COLUMNS
 
 # The 65-column daily export template.
 DAILY_TEMPLATE_COLUMNS = BAR_COLUMNS + INDICATOR_COLUMNS + RELATIVE_COLUMNS + SIGNAL_COLUMNS

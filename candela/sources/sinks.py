@@ -56,12 +56,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
-    """All folders of a table whose every version holds one batch of rows, or None when it has none."""
-    by_number = dict(committed_versions(spark, root))
-    return spark.read.parquet(*by_number.values()) if by_number else None
-
-
 def write_versioned(df: DataFrame, root: str, version: int | None = None, fmt: str = "parquet") -> int:
     """Write ``df`` as the next snapshot of the table at ``root``; return its number.
 

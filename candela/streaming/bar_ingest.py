@@ -8,7 +8,8 @@ table, and their code yields no bars. The canonical bar table is derived from
 the two tables exactly as the batch ingest derives it from the landed files.
 
 Every batch writes folder number ``batch_id + 1`` of each table (see
-``candela.sources.sinks``), so its cost follows its own size. A batch that is replayed after a failure finds its
+``candela.sources.sinks``), so its cost follows its own size. From time to time all batches so far are merged into one
+folder, which readers then take in their place. A batch that is replayed after a failure finds its
 folder already committed and skips it, so with the stream's checkpoint a
 restarted run loses and doubles nothing.
 """
@@ -30,6 +31,8 @@ from candela.sources.vendor import DEFAULT_START, VENDOR_FIELDS
 LANDING_VALUES = list(VENDOR_FIELDS.values())
 LANDING_COLUMNS = ["code", "trade_day", *LANDING_VALUES, "fetched_at"]
 QUARANTINE_COLUMNS = ["code", "trade_day", "fetched_at"]
+#: Batches are merged when their number is a multiple of this.
+MERGE_EVERY = 50
 
 
 def landed_stream(spark: SparkSession, path: str, file_glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
@@ -75,23 +78,34 @@ def bars_from_landings(landings: DataFrame, quarantine: DataFrame | None, univer
 class BarIngestStream:
     """Tables and batch logic of one continuous ingest, rooted at ``root``.
 
-    ``root`` holds ``landings``, ``quarantine`` and ``checkpoint``; pass the
+    ``root`` holds ``landings``, ``quarantine``, their merged forms and ``checkpoint``; pass the
     same root to resume a stopped run.
     """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, merge_every: int = MERGE_EVERY):
         self.root = root.rstrip("/")
         self.landings = f"{self.root}/landings"
         self.quarantine = f"{self.root}/quarantine"
         self.checkpoint = f"{self.root}/checkpoint"
+        self.merge_every = merge_every
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         version = batch_id + 1
-        if any(v == version for v, _ in sinks.committed_versions(spark, self.landings)):
-            return
-        sinks.write_versioned(unreadable_days(batch).dropDuplicates(), self.quarantine, version=version)
-        sinks.write_versioned(latest_landings(batch), self.landings, version=version)
+        if not any(v == version for v, _ in sinks.committed_versions(spark, self.landings)):
+            sinks.write_versioned(unreadable_days(batch).dropDuplicates(), self.quarantine, version=version)
+            sinks.write_versioned(latest_landings(batch), self.landings, version=version)
+        if version % self.merge_every == 0:
+            for table, condensed in ((self.quarantine, DataFrame.dropDuplicates), (self.landings, latest_landings)):
+                if (sinks.current_version(spark, f"{table}-merged") or (0,))[0] < version:
+                    sinks.write_versioned(condensed(self.stored(spark, table)), f"{table}-merged", version=version)
+
+    def stored(self, spark: SparkSession, table: str) -> DataFrame | None:
+        """All rows of a table: the newest merged folder and the batches after it. None when there is no batch."""
+        upto, merged = sinks.current_version(spark, f"{table}-merged") or (0, None)
+        later = {v: path for v, path in sinks.committed_versions(spark, table) if v > upto}
+        paths = [*([merged] if merged else []), *later.values()]
+        return spark.read.parquet(*paths) if paths else None
 
     def run(self, stream: DataFrame, available_now: bool = True):
         """Process what has landed (``available_now``) or keep running; returns the query.
@@ -105,9 +119,14 @@ class BarIngestStream:
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
-    def bars(self, spark: SparkSession, universe: DataFrame, start=DEFAULT_START, end=None) -> DataFrame | None:
-        """The current canonical bar table."""
-        landings = sinks.read_batches(spark, self.landings)
+    def bars(self, spark: SparkSession, universe: DataFrame, start=DEFAULT_START, end=None, codes: DataFrame | None = None) -> DataFrame | None:
+        """The current canonical bar table, or only the bars of the given vendor ``codes``.
+
+        Landings of other codes are dropped as they are read, before the latest ones are found.
+        """
+        landings = self.stored(spark, self.landings)
         if landings is None:
             return None
-        return bars_from_landings(latest_landings(landings), sinks.read_batches(spark, self.quarantine), universe, start, end)
+        if codes is not None:
+            landings = join_small(landings, codes.select("code").distinct(), "code", "left_semi")
+        return bars_from_landings(latest_landings(landings), self.stored(spark, self.quarantine), universe, start, end)

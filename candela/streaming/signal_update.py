@@ -4,7 +4,7 @@ Each micro-batch is merged into the canonical bar table (see ``bar_ingest``).
 Then only the tickers the batch touched are recomputed, together with the
 other members of their sectors, because a ticker's bars move its sector's
 average-price series. Their whole history is used, since the exponential and
-cumulative columns depend on it. Their snapshot rows replace the old ones in
+cumulative columns depend on it; landings of all other tickers are dropped as they are read. Their snapshot rows replace the old ones in
 the snapshot table, one committed snapshot per batch.
 """
 
@@ -49,7 +49,8 @@ class SignalUpdateStream(BarIngestStream):
         if any(v == version for v, _ in sinks.committed_versions(spark, self.snapshot)):
             return
         scope = self.affected_tickers(batch)
-        bars = self.bars(spark, self.universe).join(scope, "Ticker", "left_semi")
+        codes = vendor_codes(self.universe).join(scope, "Ticker", "left_semi").select("code").where("code is not null")
+        bars = self.bars(spark, self.universe, codes=codes)
         fresh = latest_snapshot(daily_metrics(bars, self.index_levels, self.sector_map, self.symbol))
         current = sinks.read_versioned(spark, self.snapshot)
         updated = fresh if current is None else current.join(scope, "Ticker", "left_anti").unionByName(fresh)

@@ -6,6 +6,7 @@ import pytest
 from candela.operators import indicators as ind
 from candela.operators.exponential import add_exponential_averages
 from candela.plans.daily import daily_metrics
+from tests.bar_by_bar import exponential_mean
 from tests.bars import bar_rows, by_date, panel
 
 RAMP = "600519.SH"
@@ -78,33 +79,6 @@ def test_exponential_averages_hand_cases(spark):
     assert by_date(df, "600002.SH", "EMA20")[0] == 10.0
 
 
-def _recurrence_ema(values, span, adjusted):
-    """Brute-force recurrence, written from the definitions."""
-    a = 2 / (span + 1)
-    out, y, num, den, gap = [], None, 0.0, 0.0, 0
-    for x in values:
-        if adjusted:
-            num *= 1 - a
-            den *= 1 - a
-            if x is not None:
-                num += x
-                den += 1
-            out.append(num / den if den else None)
-        else:
-            if x is None:
-                gap += 1
-                out.append(y)
-                continue
-            if y is None:
-                y = x
-            else:
-                w = (1 - a) ** (gap + 1)
-                y = (w * y + a * x) / (w + a)
-            gap = 0
-            out.append(y)
-    return out
-
-
 def test_exponential_stage_matches_brute_force_with_gaps(spark):
     rng = random.Random(7)
     rows, series = [], {}
@@ -116,10 +90,10 @@ def test_exponential_stage_matches_brute_force_with_gaps(spark):
     df = add_exponential_averages(panel(spark, rows), ema=True, macd=True)
     for t, closes in series.items():
         got = by_date(df, t, "EMA20", "EMA200", "MACD_Line", "MACD_Signal")
-        ema20 = _recurrence_ema(closes, 20, False)
-        ema200 = _recurrence_ema(closes, 200, False)
-        line = [None if a is None else a - b for a, b in zip(_recurrence_ema(closes, 12, True), _recurrence_ema(closes, 26, True))]
-        signal = _recurrence_ema(line, 9, True)
+        ema20 = exponential_mean(closes, 20, False)
+        ema200 = exponential_mean(closes, 200, False)
+        line = [None if a is None else a - b for a, b in zip(exponential_mean(closes, 12, True), exponential_mean(closes, 26, True))]
+        signal = exponential_mean(line, 9, True)
         for i, (e20, e200, ln, sg) in enumerate(got):
             for mine, want in ((e20, ema20[i]), (e200, ema200[i]), (ln, line[i]), (sg, signal[i])):
                 if want is None:

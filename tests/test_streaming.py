@@ -48,6 +48,23 @@ def test_a_replayed_batch_changes_nothing(spark, tmp_path):
     assert job.bars(spark, universe).count() == 1
 
 
+def test_merged_batches_take_the_place_of_their_parts(spark, tmp_path):
+    universe = spark.createDataFrame([(2, "600519.SH", "a", "x"), (3, "000001.SZ", "b", "y"), (4, "000002.SZ", "c", "y")], UNIVERSE_SCHEMA)
+    quotes = [[_quote("600519", f"2021-03-0{1 + k % 3}", f"{100 + k}.00", k), _quote("000001", f"2021-03-0{k + 1}", "7.00", k)] for k in range(5)]
+    quotes[1].append(_quote("000002", "2021-02-30", "1.00", 1))  # made up: a day that doesn't exist
+    quotes[4].append(_quote("000002", "2021-03-01", "1.00", 4))
+    job = BarIngestStream(str(tmp_path / "tables"), merge_every=2)
+    for k, rows in enumerate(quotes):
+        job.process_batch(spark.createDataFrame(rows, VENDOR_SCHEMA), k)
+        job.process_batch(spark.createDataFrame(rows, VENDOR_SCHEMA), k)  # replayed, as after a failure
+    folders = {f.split("/")[-3] + f.split("/")[-2][:10] for f in job.stored(spark, job.landings).inputFiles()}
+    assert folders == {"landings-merged_v00000004", "landings_v00000005"}
+    want = vendor.ingest_vendor_bars(spark.createDataFrame(sum(quotes, []), VENDOR_SCHEMA), universe)
+    assert sorted(map(tuple, job.bars(spark, universe).collect())) == sorted(map(tuple, want.collect()))
+    one = job.bars(spark, universe, codes=spark.createDataFrame([("600519",)], "code string"))
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, want.where("Ticker = '600519.SH'").collect()))
+
+
 def test_streamed_snapshot_equals_the_batch_snapshot(spark, tmp_path):
 
     from candela.operators.snapshot import latest_snapshot
