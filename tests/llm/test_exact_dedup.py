@@ -1,15 +1,20 @@
 import hashlib
 import re
 
+import pytest
+
 from candela.llm.exact_dedup import drop_exact_copies, mark_exact_copies
+from candela.llm.repeat_filter import filter_bits
 from tests.llm.corpus import documents, odd_rows
 
 
-def test_marks_the_longest_then_smallest_copy(spark):
+@pytest.mark.parametrize("slot_bits", [None, 4])
+def test_marks_the_longest_then_smallest_copy(spark, slot_bits):
+    """With 16 slots every row is suspected."""
     rows, groups = odd_rows(), {}
     for i, text in rows:
         groups.setdefault(re.sub(r"[\x20\x09-\x0D]", "", text or ""), []).append((-len(text or ""), i is None, i or 0))
-    found = mark_exact_copies(documents(spark, rows)).collect()
+    found = mark_exact_copies(documents(spark, rows), slot_bits).collect()
     assert len(found) == len(rows)
     for r in found:
         squeezed = re.sub(r"[\x20\x09-\x0D]", "", r.text or "")
@@ -29,3 +34,7 @@ def test_keeps_one_row_of_each_group_and_the_columns(spark):
 
 def test_empty_table(spark):
     assert mark_exact_copies(documents(spark, [])).count() == 0
+
+
+def test_the_filter_grows_with_the_rows():
+    assert [filter_bits(n) for n in (0, 1 << 17, 1 << 20, 3 << 20, 1 << 40)] == [20, 20, 23, 25, 30]
