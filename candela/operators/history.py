@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.functions.windows import carried, prev, ratio_change, series_window, since_start
+from candela.plans.sizing import join_small
 from candela.schemas import BAR_COLUMNS
 
 KEY = ["Ticker", "Date"]
@@ -97,3 +98,28 @@ def signal_backtest(daily: DataFrame, horizons: tuple[int, ...] = (5, 20)) -> Da
         F.count("excess").alias("n_excess"),
         F.avg("excess").alias("mean_excess"),
     )
+
+
+def suspension_periods(bars: DataFrame) -> DataFrame:
+    """Runs of trading days on which a ticker has no bar although it had one before, and the price change across each.
+
+    Trading days are the days with a bar of any ticker. They are numbered, so that a run shows as a jump between the
+    numbers of neighbouring bars; only the calendar, which is bounded, meets in one task. A run that reaches the last
+    trading day has no resume_date and no price_change.
+    """
+    days = bars.select("Date").distinct()
+    numbered = days.select("Date", F.row_number().over(Window.orderBy("Date")).alias("_day"))
+    calendar = days.select(F.sort_array(F.collect_list("Date"))).scalar()
+    one_a_day = bars.groupBy(*KEY).agg(F.max("Close").alias("Close"))
+    w = series_window()
+    following = [F.lead(c).over(w).alias(name) for c, name in (("Date", "resume_date"), ("Close", "_later"), ("_day", "_next"))]
+    rows = join_small(one_a_day, numbered, "Date", "inner").select("Ticker", "Close", "_day", *following).withColumn("_calendar", calendar)
+    missed = F.coalesce("_next", F.size("_calendar") + 1) - F.col("_day") - 1
+    return rows.withColumn("n_days", missed.cast("bigint")).where("n_days > 0").select(
+        "Ticker",
+        F.get("_calendar", F.col("_day")).alias("first_day"),
+        F.get("_calendar", (F.col("_day") + F.col("n_days") - 1).cast("int")).alias("last_day"),
+        "n_days",
+        "resume_date",
+        ratio_change(F.col("_later"), F.col("Close")).alias("price_change"),
+    )

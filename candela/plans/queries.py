@@ -237,6 +237,11 @@ def max_drawdown(spark: SparkSession, root: str) -> DataFrame:
     return history.max_drawdown(_bars(spark, root))
 
 
+def suspension_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a share didn't trade while the market did."""
+    return history.suspension_periods(_bars(spark, root))
+
+
 def price_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Stored bars that the landed vendor quotes would add or revise."""
     return history.price_revisions(_bars(spark, root), vendor_bar_ingest(spark, root))
