@@ -121,3 +121,16 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([doc_ids.values, pa.array(before, pa.int64()), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
 
     return blocks.select("part", "start_in_part", "doc_ids", "offsets", "n_tokens", "payload", "dictionary_sha256").mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
+
+
+def read_document(spark: SparkSession, path: str, doc_id: int) -> list[np.ndarray]:
+    """The ids of each document with this doc_id, which is mostly one. No other document is decompressed or sent."""
+    digest, dictionary, width = spark.read.parquet(f"{path}/dictionary").first()
+    blocks = spark.read.parquet(f"{path}/blocks").where(F.array_contains("doc_ids", F.lit(doc_id).cast("bigint")))
+    places = F.filter(F.sequence(F.lit(0), F.size("doc_ids") - 1), lambda i: F.get("doc_ids", i) == doc_id)
+    begin, end = F.get("offsets", F.col("place")), F.get("offsets", F.col("place") + 1)
+    found = blocks.withColumn("place", F.explode(places)).select("dictionary_sha256", F.substring("payload", (begin + 1).cast("int"), (end - begin).cast("int"))).collect()
+    if any(sha256 != digest for sha256, _ in found):
+        raise ValueError(f"the files were not written with dictionary {digest}")
+    decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(bytes(dictionary)))
+    return [np.frombuffer(decompressor.decompress(bytes(frame)), width).astype(np.int64) for _, frame in found]

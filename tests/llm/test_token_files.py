@@ -2,7 +2,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from candela.llm.shared import tokenizer_file
-from candela.llm.token_files import read_token_files, write_token_files
+from candela.llm.token_files import read_document, read_token_files, write_token_files
 from tests.llm.corpus import documents, odd_rows, prose
 
 
@@ -19,6 +19,10 @@ def test_files_give_back_every_document(spark, tmp_path):
     for r in found:
         assert (r.start, r.n_tokens) == (start, len(r.ids) // 4)
         start += r.n_tokens
+    # Documents read one at a time, repeated and unknown ids among them.
+    for doc_id in (1, 12, 14, 7, 100, 179, 5_000):
+        one = sorted(ids.tolist() for ids in read_document(spark, str(tmp_path / "tokens"), doc_id))
+        assert one == [list(ids) for i, *ids in expected if i == doc_id]
 
 
 def test_empty_table(spark, tmp_path):
