@@ -172,3 +172,25 @@ def screener_report(scan: DataFrame) -> DataFrame:
         split_reason_list(F.col("technical_reasons")).alias("technical"),
         split_reason_list(F.col("fundamental_reasons")).alias("fundamental"),
     )
+
+
+def refreshed(scan: DataFrame, bars: DataFrame, drawdowns: DataFrame) -> DataFrame:
+    """The scanned screener with price, RSI and drawdown of the stored bars, and the valuation ratios moved with the price.
+
+    ``bars`` has Ticker, Date, Close and RSI14; the latest one with a positive Close counts, and ``price_date`` is its
+    date. A symbol without one keeps its numbers, and an RSI that the bars don't give stays. ``drawdowns`` has Ticker
+    and max_drawdown.
+    """
+    latest = bars.where("Close > 0").groupBy("Ticker").agg(F.max_by(F.struct("Date", "Close", "RSI14"), "Date").alias("_bar"))
+    latest = latest.join(drawdowns.select("Ticker", F.col("max_drawdown").alias("_fall")), "Ticker", "left").withColumnRenamed("Ticker", "symbol")
+    price = F.col("_bar.Close")
+    moved = F.when((F.col("current_price") > 0) & price.isNotNull(), price / F.col("current_price")).otherwise(1.0)
+    new = {
+        "current_price": F.coalesce(price, "current_price"),
+        "rsi": F.coalesce("_bar.RSI14", "rsi"),
+        "pe_ratio": F.col("pe_ratio") * moved,
+        "pb_ratio": F.col("pb_ratio") * moved,
+        "max_drawdown": F.coalesce("_fall", "max_drawdown"),
+        "price_date": F.col("_bar.Date"),
+    }
+    return scan.join(latest, "symbol", "left").withColumns(new).select(*scan.columns, "price_date")

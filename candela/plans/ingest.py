@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.schemas import BAR_COLUMNS
+from candela.operators import history, screener as scr
+from candela.operators.indicators import add_rsi
+from candela.schemas import BAR_COLUMNS, SCREENER_TEXT_COLUMNS
 from candela.session import ensure_checkpoint_dir
-from candela.sources import sinks, vendor
+from candela.sources import csv_file, sinks, vendor
+from candela.sources.screener import screener_scan
 
 KEY = ["Ticker", "Date"]
 
@@ -69,3 +72,14 @@ def run_price_upsert(spark: SparkSession, panel_root: str, incoming: DataFrame,
     current = first if current is None else current
     merged = incoming.select(*BAR_COLUMNS) if current is None else merge_bars(current, incoming)
     return sinks.write_versioned(merged, panel_root)
+
+
+def run_screener_refresh(export: DataFrame, bars: DataFrame, out_root: str) -> None:
+    """Bring the screener export up to date from distinct bars: the table ``rows`` and the file ``screener.csv``.
+
+    The file is written from the finished table and has the columns of the export, so the screener can read it.
+    """
+    spark = export.sparkSession
+    fresh = scr.refreshed(screener_scan(export), add_rsi(bars.select("Ticker", "Date", "Close")), history.max_drawdown(bars))
+    fresh.write.parquet(f"{out_root}/rows")
+    csv_file.write_csv_file(spark.read.parquet(f"{out_root}/rows"), f"{out_root}/screener.csv", "line_no", SCREENER_TEXT_COLUMNS)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from candela.operators import indicators as ind
 from candela.operators import history, quality, reports, screener as scr, signals as sig, volume_flow
+from candela.operators import patterns, peers, portfolio, turning_points
+from candela.operators.adjusted import adjusted_closes as adjust_closes
 from candela.operators.directional import directional_movement as add_directional_movement
 from candela.operators.exponential import EMA_COLUMNS, MACD_COLUMNS, add_exponential_averages
 from candela.operators.relative import add_relative_strength, attach_benchmark
@@ -39,6 +41,17 @@ def _bars(spark: SparkSession, root: str) -> DataFrame:
     return distinct_bars(_prices(spark, root))
 
 
+def _unambiguous_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct bars of tickers that have one a day at most."""
+    bars = _bars(spark, root)
+    return bars.join(quality.price_key_check(bars).select("Ticker"), "Ticker", "left_anti")
+
+
+def _ticker_count(spark: SparkSession, root: str) -> int:
+    """About how many tickers the stored bars have."""
+    return _prices(spark, root).agg(F.approx_count_distinct("Ticker")).first()[0]
+
+
 def _daily(spark: SparkSession, root: str, columns: list[str] = DAILY_COLUMNS, symbol: str = DEFAULT_BENCHMARK) -> DataFrame:
     return daily_metrics(
         _prices(spark, root),
@@ -252,6 +265,33 @@ def signal_backtest(spark: SparkSession, root: str, horizons: tuple[int, ...] =
     return history.signal_backtest(_daily(spark, root, [*KEY, "Close", "Bench_Close", "Buy_Signal"]), horizons)
 
 
+def signal_portfolio(spark: SparkSession, root: str, symbol: str = DEFAULT_BENCHMARK) -> DataFrame:
+    """A portfolio that holds all shares rated BUY in equal parts, day by day, next to the index."""
+    daily = _daily(spark, root, [*KEY, "Ret1D", "Buy_Signal", "previous_signal"], symbol)
+    return portfolio.signal_portfolio(daily, config.benchmark_series(read_optional_table(spark, root, "index_levels"), symbol))
+
+
+def adjusted_closes(spark: SparkSession, root: str) -> DataFrame:
+    """Closes adjusted for dividends and splits by the vendor's own daily changes."""
+    return adjust_closes(read_table(spark, root, "vendor_bars"), read_table(spark, root, "universe"))
+
+
+def rsi_divergence(spark: SparkSession, root: str, span: int = 5) -> DataFrame:
+    """Highs and lows at which the RSI doesn't follow the price."""
+    return turning_points.rsi_divergence(ind.add_rsi(_bars(spark, root)), span)
+
+
+def correlated_peers(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """For every share and year, the shares whose daily returns moved most closely with its own."""
+    returns = ind.add_period_returns(_unambiguous_bars(spark, root), periods=(1,))
+    return peers.correlated_peers(returns, _ticker_count(spark, root), k)
+
+
+def similar_patterns(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The past price patterns most like each share's last 20 bars, and what followed them."""
+    return patterns.similar_patterns(_unambiguous_bars(spark, root), _ticker_count(spark, root), k)
+
+
 # ---- relative strength --------------------------------------------------------------------
 
 def benchmark_relative_strength(spark: SparkSession, root: str, symbol: str = DEFAULT_BENCHMARK) -> DataFrame:
@@ -430,6 +470,13 @@ def screener_report(spark: SparkSession, root: str) -> DataFrame:
     return scr.screener_report(_scan(spark, root))
 
 
+def screener_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The screener export brought up to date from the stored bars: written as a table and as the file that the screener reads."""
+    out = new_table_folder(spark, "screener")
+    ingest.run_screener_refresh(read_table(spark, root, "screener"), _bars(spark, root), out)
+    return spark.read.parquet(f"{out}/rows")
+
+
 # ---- scheduled run ------------------------------------------------------------------------
 
 def scheduled_daily_run(spark: SparkSession, root: str, code: str = "000951", name: str = "MKT300") -> DataFrame:

@@ -20,14 +20,16 @@ def _field(name: str) -> Column:
     return F.when(text.rlike(r'[,"\r\n]'), quoted).otherwise(text)
 
 
-def write_csv_file(df: DataFrame, path: str, order: str) -> None:
+def write_csv_file(df: DataFrame, path: str, order: str, columns: list[str] | None = None) -> None:
     """Write ``df``, sorted by ``order``, as the single file ``path``; a file already there is replaced in one step.
 
+    ``columns`` are those written, by default all.
+
     For final exports of bounded size (a row per listed share): one task writes all of it.
     """
-    spark = df.sparkSession
-    header = spark.createDataFrame([(0, None, ",".join(df.columns))], T.StructType([T.StructField("part", T.IntegerType()), T.StructField("at", df.schema[order].dataType), T.StructField("value", T.StringType())]))
-    records = df.select(F.lit(1).alias("part"), F.col(order).alias("at"), F.concat_ws(",", *map(_field, df.columns)).alias("value"))
+    spark, columns = df.sparkSession, columns or df.columns
+    header = spark.createDataFrame([(0, None, ",".join(columns))], T.StructType([T.StructField("part", T.IntegerType()), T.StructField("at", df.schema[order].dataType), T.StructField("value", T.StringType())]))
+    records = df.select(F.lit(1).alias("part"), F.col(order).alias("at"), F.concat_ws(",", *map(_field, columns)).alias("value"))
     staging = f"{path}.{uuid.uuid4().hex}"
     header.union(records).repartition(1).sortWithinPartitions("part", "at").select("value").write.text(staging)
 
