@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from candela.llm.top_k import top_k
+from candela.llm import top_k as module
+from candela.llm.top_k import prepared, search, top_k
 
 
 @pytest.mark.parametrize("spread", [1, 40])
@@ -25,3 +26,25 @@ def test_matches_all_products(spark, spread):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "id long, v array<double>")
     assert top_k(empty, empty, 5).count() == 0
+
+
+def test_repeated_ids_are_ranked_each(spark):
+    data = spark.createDataFrame([(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [3.0, 1.0]), (2, [3.0, 1.0]), (3, [1.0, 2.0])], "id long, v array<double>")
+    found = [tuple(r) for r in top_k(data.where("id = 1"), data, 3).collect()]
+    assert sorted(found) == sorted([(1, 1, 2, 3.0), (1, 2, 2, 3.0), (1, 3, 3, 1.0), (1, 1, 3, 2.0), (1, 2, 2, 1.0), (1, 3, 2, 1.0)])
+
+
+def test_most_blocks_are_skipped_when_vectors_are_grouped(spark, monkeypatch):
+    monkeypatch.setattr(module, "DATA_BLOCK", 100)
+    monkeypatch.setattr(module, "QUERY_BLOCK", 20)
+    rng = np.random.default_rng(1)
+    points = np.eye(16)[rng.integers(0, 16, 3000)] * 1000 + rng.integers(-20, 21, (3000, 16))
+    data = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(points)], "id long, v array<double>")
+    asked, held = (df.collect() for df in prepared(data.where("id % 4 = 0"), data, 5))
+    scored = []
+    for q in asked:
+        for d in held:
+            queries, rows = (np.frombuffer(b.vectors).reshape(-1, 16) for b in (q, d))
+            scored.append(search(queries, np.array(q.ids), rows, np.array(d.ids), 5, np.array(q.known))[2])
+    assert sum(len(b.ids) for b in held) == 3000 and sum(len(b.ids) for b in asked) == 750
+    assert np.mean(np.array(scored) == 0) > 0.6
