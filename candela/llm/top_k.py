@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 from candela.llm.shared import cut_lineage
 
 #: Vectors in a block, and in a leaf.
-QUERY_BLOCK, DATA_BLOCK, LEAF = 512, 2048, 64
+QUERY_BLOCK, DATA_BLOCK, LEAF = 512, 2048, 256
 #: The most centres around which data vectors are gathered. They are sampled rows; every row goes to one of them.
 CENTRES = 256
 
