@@ -155,6 +155,17 @@ def test_similar_patterns_match_all_stretches(spark, monkeypatch):
     assert out == expected and len(out) > 15
 
 
+def test_repeated_pattern_blocks_are_not_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(patterns, "HISTORY_BLOCK", 2)
+    monkeypatch.setattr(patterns, "CHUNK", 2)
+    rng = np.random.default_rng(6)
+    bars = panel(spark, [row for t in "ABCDEFG" for row in bar_rows(t, [float(c) for c in 50 + rng.normal(0, 1, 24).cumsum()])])
+    out = patterns.similar_patterns(bars, 7, k=7, length=5)
+    assert len(out.collect()) == 49
+    out.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_screener_refresh(spark, tmp_path):
     root = os.path.join(data_root(), "sf0.01")
     export = spark.read.parquet(f"{root}/screener.parquet")
