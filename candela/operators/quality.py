@@ -23,13 +23,20 @@ def price_key_check(prices: DataFrame) -> DataFrame:
     )
 
 
-def require_unique_keys(bars: DataFrame, key=("Ticker", "Date")) -> None:
-    """Raise when distinct rows share a key (the daily job's validation)."""
+def require_unique_keys(bars: DataFrame, key=("Ticker", "Date")) -> bool:
+    """Raise when distinct rows share a key (the daily job's validation); return whether every key has a single row.
+
+    Only the keys are shuffled to count their rows. Whole rows are compared only when some key repeats.
+    """
+    most = bars.groupBy(*key).count().agg(F.max("count")).first()[0]
+    if most is None or most == 1:
+        return True
     conflicts = bars.dropDuplicates().groupBy(*key).count().where(F.col("count") > 1)
     sample = conflicts.limit(5).collect()
     if sample:
         shown = ", ".join(str(tuple(r[k] for k in key)) for r in sample)
         raise ValueError(f"distinct rows share a key {tuple(key)}: {shown}")
+    return False
 
 
 def index_coverage_gaps(prices: DataFrame, index_levels: DataFrame) -> DataFrame:

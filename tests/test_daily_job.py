@@ -58,3 +58,17 @@ def test_a_missing_index_table_is_not_an_error(spark, tmp_path):
     from candela.plans import queries
 
     assert queries.benchmark_series(spark, str(tmp_path)).count() == 0
+
+
+def test_rows_are_only_compared_whole_when_a_key_repeats(spark, tmp_path, monkeypatch):
+    from candela.plans import daily
+
+    seen = []
+    monkeypatch.setattr(daily, "distinct_bars", lambda prices, drop=daily.distinct_bars: seen.append(1) or drop(prices))
+    rows = bar_rows("600519.SH", [10.0, 11.0, 12.0])
+    run_daily_job(spark, panel(spark, rows), None, None, None, str(tmp_path / "once"))
+    assert not seen
+    run_daily_job(spark, panel(spark, rows + rows), None, None, None, str(tmp_path / "twice"))
+    assert seen
+    once, twice = (sorted(map(str, spark.read.parquet(str(tmp_path / f"{t}/daily/*")).collect())) for t in ("once", "twice"))
+    assert once == twice and len(once) == 3
