@@ -10,11 +10,12 @@ the snapshot table, one committed snapshot per batch.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.operators.snapshot import latest_snapshot
 from candela.plans.daily import DEFAULT_BENCHMARK, daily_metrics
+from candela.schemas import SNAPSHOT_COLUMNS
 from candela.sources import sinks
 from candela.sources.config import sector_lookup, vendor_codes
 from candela.streaming.bar_ingest import BarIngestStream
@@ -50,11 +51,16 @@ class SignalUpdateStream(BarIngestStream):
             return
         scope = self.affected_tickers(batch)
         codes = vendor_codes(self.universe).join(scope, "Ticker", "left_semi").select("code").where("code is not null")
-        bars = self.bars(spark, self.universe, codes=codes)
-        fresh = latest_snapshot(daily_metrics(bars, self.index_levels, self.sector_map, self.symbol))
-        current = sinks.read_versioned(spark, self.snapshot)
-        updated = fresh if current is None else current.join(scope, "Ticker", "left_anti").unionByName(fresh)
-        sinks.write_versioned(updated, self.snapshot, version=version)
+        # Kept for this batch: the daily table reads the bars three times, and deriving them takes all their landings.
+        bars = self.bars(spark, self.universe, codes=codes).persist(StorageLevel.DISK_ONLY)
+        try:
+            daily = daily_metrics(bars, self.index_levels, self.sector_map, self.symbol, [*SNAPSHOT_COLUMNS, "Last_Bar"], unique=True)
+            fresh = daily.where("Last_Bar").select(*SNAPSHOT_COLUMNS)
+            current = sinks.read_versioned(spark, self.snapshot)
+            updated = fresh if current is None else current.join(scope, "Ticker", "left_anti").unionByName(fresh)
+            sinks.write_versioned(updated, self.snapshot, version=version)
+        finally:
+            bars.unpersist()
 
     def current_snapshot(self, spark: SparkSession) -> DataFrame | None:
         return sinks.read_versioned(spark, self.snapshot)

@@ -99,6 +99,19 @@ def test_streamed_snapshot_equals_the_batch_snapshot(spark, tmp_path):
     assert [r[1] for r in streamed if r[0] == "000001.SZ"] == [25.55]
 
 
+def test_bars_of_a_batch_are_derived_once(spark, tmp_path, monkeypatch):
+    from candela.streaming import signal_update
+
+    used = []
+    monkeypatch.setattr(signal_update, "daily_metrics", lambda bars, *a, f=signal_update.daily_metrics, **b: used.append((bars, bars.is_cached)) or f(bars, *a, **b))
+    universe = spark.createDataFrame([(2, "600519.SH", "a", "x")], UNIVERSE_SCHEMA)
+    job = signal_update.SignalUpdateStream(str(tmp_path), universe, None, None)
+    job.process_batch(spark.createDataFrame([_quote("600519", "2021-03-01", "10.50", 0), _quote("600519", "2021-03-02", "10.75", 1)], VENDOR_SCHEMA), 0)
+    assert [r.Close for r in job.current_snapshot(spark).collect()] == [10.75]
+    [(bars, kept)] = used
+    assert kept and not bars.is_cached
+
+
 def test_registered_jobs_read_a_folder_of_part_files(spark, tmp_path):
     from candela.plans import queries
 
